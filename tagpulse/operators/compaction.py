@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.schemas import MASTER_FIELDS
-from tagpulse.sources.workspace import checkpoint_root
+from tagpulse.sources.workspace import materialize
 
 # Order in which writes of one post are compared; the greatest wins.
 WRITE_ORDER = ("seq", "hashtag", "content", "user_name", "user_loc", "user_id", "created_date", "created_day")
@@ -54,13 +54,12 @@ def latest_writes_between(master: DataFrame, lo: int, hi: int, column: str = "cr
     Runs one job eagerly: the narrow comparison is checkpointed, then
     inspected for ties.
     """
-    checkpoint_root(master.sparkSession)
     c = F.col(column)
     inside = (c > F.lit(lo)) & (c <= F.lit(hi))
     outside = master.filter(c.isNull() | ~inside)
     best_inside = latest_writes(master.filter(inside))
     outside_top = outside.groupBy("tweet_id").agg(F.max("seq").alias("_outside_seq"))
-    joined = best_inside.join(outside_top, "tweet_id", "left").checkpoint(eager=True)
+    joined = materialize(best_inside.join(outside_top, "tweet_id", "left"))
 
     won = joined.filter(
         F.col("_outside_seq").isNull() | (F.col("seq") > F.col("_outside_seq"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import explode_tags
+from tagpulse.sources.workspace import materialize
 
 
 def count_tags(posts: DataFrame, hashtag: str = "hashtag", by=()) -> DataFrame:
@@ -39,7 +40,7 @@ def global_rank(df: DataFrame, order, rank: str = "rank") -> DataFrame:
     per-partition sizes, one small row per partition) plus its position in
     the partition.
     """
-    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = materialize(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()))
     part = (F.col("_rid") / F.lit(1 << 33)).cast("bigint")
     sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

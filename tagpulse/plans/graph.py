@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.tags import tag_set
 from tagpulse.operators.compaction import latest_writes
 from tagpulse.sources.tables import read_master
-from tagpulse.sources.workspace import checkpoint_root
+from tagpulse.sources.workspace import materialize
 
 
 def tag_pairs(posts: DataFrame) -> DataFrame:
@@ -51,14 +51,13 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its component (min-label propagation)."""
-    checkpoint_root(edges.sparkSession)
-    arcs = _both_directions(edges).select("src", "dst").checkpoint(eager=True)
-    labels = arcs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    arcs = materialize(_both_directions(edges).select("src", "dst"))
+    labels = materialize(arcs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         offers = arcs.join(labels, arcs.src == labels.node).groupBy("dst").agg(F.min("label").alias("offer"))
-        updated = labels.join(offers, labels.node == offers.dst, "left").select(
+        updated = materialize(labels.join(offers, labels.node == offers.dst, "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
-        ).checkpoint(eager=True)
+        ))
         labels = updated.select("node", "label")
         if updated.filter(F.col("moved")).isEmpty():
             break
@@ -90,10 +89,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rou
     checkpointed and iteration stops once no score moved by more than
     ``tol`` relative to its value during the block's last round.
     """
-    checkpoint_root(edges.sparkSession)
     arcs = _both_directions(edges)
     weight = arcs.groupBy("src").agg(F.sum("posts").alias("w_out"))
-    moves = arcs.join(weight, "src").select("src", "dst", (F.col("posts") / F.col("w_out")).alias("p")).checkpoint(eager=True)
+    moves = materialize(arcs.join(weight, "src").select("src", "dst", (F.col("posts") / F.col("w_out")).alias("p")))
     nodes = weight.select(F.col("src").alias("node"))
     n = nodes.count()
     if n == 0:
@@ -102,7 +100,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rou
     for _ in range(0, max_rounds, block):
         for _ in range(block):
             scores = _pagerank_round(moves, scores, damping, n)
-        scores = scores.checkpoint(eager=True)
+        scores = materialize(scores)
         change = scores.select(F.max(F.abs(F.col("score") - F.col("previous")) / F.col("score"))).first()[0]
         if change is None or change < tol:
             break

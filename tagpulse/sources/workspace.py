@@ -61,3 +61,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared folder, computing it once.
+
+    A reliable checkpoint writes its input in a second job; persisting first
+    lets that job read the computed partitions instead of recomputing them.
+    The result reads from the checkpoint files, so its lineage is cut.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done

@@ -1,10 +1,14 @@
 """Latest write per post, whole and within an interval, against a brute-force reference."""
 
+import contextlib
+import io
 import random
 
 from pyspark.sql import functions as F
 
 from tagpulse.operators.compaction import WRITE_ORDER, latest_writes, latest_writes_between
+from tagpulse.operators.counting import count_tags
+from tagpulse.sources.tables import read_master
 from tagpulse.schemas import MASTER, MASTER_FIELDS
 
 
@@ -57,10 +61,19 @@ def test_tie_on_seq_across_the_interval(spark):
     assert got == [(2, "z")]
 
 
-def test_window_filter_reaches_the_scan(spark, data_dir):
-    from tagpulse.sources.tables import read_master
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
 
+def test_window_filter_reaches_the_scan(spark, data_dir):
     master = read_master(spark, f"{data_dir}/sf0.001")
     inside = master.filter((F.col("created_date") > 1) & (F.col("created_date") <= 2))
-    plan = inside._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(created_date), GreaterThan(created_date,1), LessThanOrEqual(created_date,2)]" in plan
+    assert "PushedFilters: [IsNotNull(created_date), GreaterThan(created_date,1), LessThanOrEqual(created_date,2)]" in _plan(inside)
+
+
+def test_tag_counts_stay_in_the_jvm(spark, data_dir):
+    plan = _plan(count_tags(latest_writes(read_master(spark, f"{data_dir}/sf0.001"))))
+    assert "EvalPython" not in plan and "partial_count" in plan and "partial_max" in plan

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagpulse.functions.timecols import utc_day
 from tagpulse.schemas import MASTER_FIELDS
 from tagpulse.sources.workspace import materialize
 
@@ -40,7 +41,9 @@ def latest_writes(master: DataFrame) -> DataFrame:
     )
 
 
-def latest_writes_between(master: DataFrame, lo: int, hi: int, column: str = "created_date") -> DataFrame:
+def latest_writes_between(
+    master: DataFrame, lo: int, hi: int, column: str = "created_date", day_column: str | None = None
+) -> DataFrame:
     """Latest writes whose ``column`` lies in ``(lo, hi]``.
 
     Equal to ``latest_writes(master).filter(lo < column <= hi)``, but only
@@ -51,13 +54,21 @@ def latest_writes_between(master: DataFrame, lo: int, hi: int, column: str = "cr
     between an inside and an outside write needs the outside rows whole;
     those are fetched with a pushed-down filter on the tied seq values.
 
+    With ``day_column`` (a partition column holding the UTC date of
+    ``column``, as the archive writes it) the interval read also prunes
+    whole day partitions.
+
     Runs one job eagerly: the narrow comparison is checkpointed, then
     inspected for ties.
     """
     c = F.col(column)
     inside = (c > F.lit(lo)) & (c <= F.lit(hi))
     outside = master.filter(c.isNull() | ~inside)
-    best_inside = latest_writes(master.filter(inside))
+    interval_rows = master.filter(inside)
+    if day_column is not None:
+        days = F.col(day_column).between(utc_day(F.lit(lo + 1)), utc_day(F.lit(hi)))
+        interval_rows = interval_rows.filter(days)
+    best_inside = latest_writes(interval_rows)
     outside_top = outside.groupBy("tweet_id").agg(F.max("seq").alias("_outside_seq"))
     joined = materialize(best_inside.join(outside_top, "tweet_id", "left"))
 

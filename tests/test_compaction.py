@@ -77,3 +77,17 @@ def test_window_filter_reaches_the_scan(spark, data_dir):
 def test_tag_counts_stay_in_the_jvm(spark, data_dir):
     plan = _plan(count_tags(latest_writes(read_master(spark, f"{data_dir}/sf0.001"))))
     assert "EvalPython" not in plan and "partial_count" in plan and "partial_max" in plan
+
+
+def test_day_partitions_are_pruned(spark, tmp_path):
+    from tagpulse.functions.timecols import utc_day
+    from tagpulse.plans.serving import compute_batch_view
+
+    rows = [(i, 1, None, None, "c", "Tag", 1772323200000 - i * 3_600_000, i, None) for i in range(100)]
+    df = spark.createDataFrame(rows, MASTER).withColumn("created_day", utc_day(F.col("created_date")))
+    df.write.partitionBy("created_day").parquet(str(tmp_path / "m"))
+    master = spark.read.schema(MASTER).parquet(str(tmp_path / "m"))
+    pruned = compute_batch_view(master, 1772323200000, 3 * 3_600_000, partitioned_by_day=True)
+    plain = compute_batch_view(master, 1772323200000, 3 * 3_600_000)
+    assert pruned.collect() == plain.collect() == [("tag", 3)]
+    assert "PartitionFilters: [isnotnull(created_day" in _plan(master.filter(F.col("created_day").between(utc_day(F.lit(1)), utc_day(F.lit(2)))))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagpulse import schemas
@@ -43,11 +44,22 @@ def topic_stream(
     folder: str | None = None,
     max_files: int | None = None,
     kafka_options: dict[str, str] | None = None,
+    starting_ms: int | None = None,
 ) -> DataFrame:
-    """The post topic as a stream: Kafka when options are given, else landed topic files."""
+    """The post topic as a stream: Kafka when options are given, else landed topic files.
+
+    ``starting_ms`` skips records published before that time: Kafka starts
+    reading at that timestamp, landed files are filtered on it.
+    """
     if kafka_options:
-        return kafka_stream(spark, kafka_options)
-    return file_stream(spark, table_path(folder, "topic_log"), schemas.TOPIC, max_files=max_files)
+        options = dict(kafka_options)
+        if starting_ms is not None:
+            options.setdefault("startingTimestamp", str(starting_ms))
+        return kafka_stream(spark, options)
+    stream = file_stream(spark, table_path(folder, "topic_log"), schemas.TOPIC, max_files=max_files)
+    if starting_ms is not None:
+        stream = stream.filter(F.col("timestamp") >= F.timestamp_millis(F.lit(starting_ms)))
+    return stream
 
 
 def status_stream(spark: SparkSession, folder: str, max_files: int | None = None, fmt: str = "parquet") -> DataFrame:

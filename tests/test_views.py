@@ -43,3 +43,22 @@ def test_export_round_trip(spark, tmp_path):
     write_ranking_json(empty, str(tmp_path / "empty"))
     back = read_ranking_json(spark, str(tmp_path / "empty"))
     assert back.count() == 0 and back.schema == EXPORT
+
+
+def test_refresh_with_replay_slack_counts_the_same(spark, data_dir, tmp_path):
+    from tagpulse.plans.serving import Refresher
+    from tagpulse.sources.streams import topic_stream
+    from tagpulse.sources.tables import read_master
+
+    folder = f"{data_dir}/odd"
+    results = []
+    for slack in (None, 3 * 3600 * 1000):
+        store = ViewStore(spark, str(tmp_path / f"store-{slack}"))
+        refresher = Refresher(
+            spark, store, read_master(spark, folder), lambda start: topic_stream(spark, folder, starting_ms=start),
+            str(tmp_path / f"ck-{slack}"), replay_slack_ms=slack,
+        )
+        refresher.refresh(1772323200000)
+        refresher.refresh(1772325000000)
+        results.append(sorted(map(tuple, serve_ranking(store).collect())))
+    assert results[0] == results[1] and results[0]

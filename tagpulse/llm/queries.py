@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import bpe, language, line_templates, quality_rules, simhash, suffix_match
+from tagpulse.llm import bpe, language, line_templates, maxent, page_templates, personal_data, quality_rules, simhash, suffix_match
 from tagpulse.llm.texts import held_out
 
 
@@ -60,3 +60,27 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it passes the fences of its language and source."""
     return quality_rules.apply_quality_rules(_read(spark, folder, "documents"), ["doc_id"])
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from four fifths of them."""
+    docs = _read(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 5, 1))
+    return maxent.score_texts(docs, ["doc_id", "held_out"], docs.filter(~F.col("held_out")))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of mail and IP addresses, card and phone numbers in every document, and of what the trees add."""
+    found = personal_data.find_personal_data(_read(spark, folder, "documents"), ["doc_id"])
+    place = lambda kind: lambda s: F.concat_ws(":", kind, s["start"].cast("string"), s["end"].cast("string"))
+    base = F.concat(*(F.transform(k, place(F.lit(k))) for k in personal_data.BASE))
+    added = F.transform("added", lambda s: place(s["type"])(s))
+    return found.select(
+        "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.BASE),
+        F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"), F.array_join(F.concat(base, added), ",").alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, with its length in code points."""
+    texts = page_templates.extract_main_text(_read(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

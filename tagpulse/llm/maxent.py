@@ -21,18 +21,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tagpulse.llm.texts import map_texts
+from tagpulse.llm.texts import map_texts, text_slices
 from tagpulse.sources.workspace import materialize
 
 END = "\n"  # can't be a word
-HEAD_WORDS, HEAD_COUNT = 200_000, 3  # frequent words: at most so many, each seen so often
+HEAD_WORDS, HEAD_COUNT = 150_000, 3  # frequent words: at most so many, each seen so often
 HEAD_CLASSES, TAIL_CLASSES = 20, 12
 CLASSES = HEAD_CLASSES + TAIL_CLASSES
 BUCKETS = 1 << 14
-CHUNK = 1 << 15
+CHUNK = 1 << 12  # places at a time, so that their class scores stay in the processor's cache
 
 
 def words_of(text: str) -> list[bytes]:
@@ -51,12 +53,11 @@ def count_words(docs: DataFrame) -> DataFrame:
         counts: Counter = Counter()
         for text in texts:
             counts.update(words_of(text))
-        rows: list[list] = [[] for _ in texts]
-        rows[0] = [{"word": w.decode(), "n": n} for w, n in counts.items()]
-        return {"counts": rows}
+        none = [None] * (len(texts) - 1)  # the slice's counts stand in its first row
+        return {"word": [b" ".join(counts).decode(), *none], "n": [list(counts.values()), *none]}
 
-    counts = map_texts(docs, [], "counts array<struct<word:string,n:long>>", make)
-    return counts.select(F.explode("counts").alias("c")).groupBy("c.word").agg(F.sum("c.n").alias("n"))
+    counts = map_texts(docs, [], "word string, n array<long>", make).select(F.split("word", " ").alias("word"), "n")
+    return counts.select(F.explode(F.arrays_zip("word", "n")).alias("c")).groupBy("c.word").agg(F.sum("c.n").alias("n"))
 
 
 @dataclass
@@ -69,6 +70,7 @@ class HashedModel:
     mass: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    unseen: np.ndarray  # mass of unseen words, by tail class
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Word numbers of all texts in a row, each text's length, and the words outside the frequent ones."""
@@ -94,7 +96,8 @@ class HashedModel:
         for f in features[1:]:
             logits += self.weights[f]
         logits -= logits.max(1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+        logits -= np.log(np.exp(logits).sum(1, keepdims=True))
+        return logits
 
     def gradient(self, texts: list[str]) -> np.ndarray:
         """Seen and expected class counts of every bucket, summed over the texts: (2, BUCKETS, CLASSES)."""
@@ -121,18 +124,12 @@ def _start_model(vocabulary: DataFrame) -> HashedModel:
     mass = np.bincount(classes, counts + 0.5, CLASSES)
     words = {w.encode(): i for i, w in enumerate(top.word)}
     classes = np.concatenate([classes, HEAD_CLASSES + np.arange(TAIL_CLASSES)])
-    return HashedModel(words, counts, classes, mass, np.zeros((BUCKETS, CLASSES), np.float32), np.zeros(CLASSES, np.float32))
+    return HashedModel(words, counts, classes, mass, np.zeros((BUCKETS, CLASSES), np.float32), np.zeros(CLASSES, np.float32), np.full(TAIL_CLASSES, 0.5))
 
 
 def _rounds(model: HashedModel, docs: DataFrame, rounds: int, step: float, prior: float) -> None:
     """Each round reads another share of the documents; together they read all of them once."""
-    from pyspark.sql.types import StructType
-
     schema = StructType.fromDDL("bucket int, " + ", ".join(f"s{c} float, e{c} float" for c in range(CLASSES)))
-    import pyarrow as pa
-
-    from tagpulse.llm.texts import text_slices
-
     spark = docs.sparkSession
     for number in range(rounds):
         shared = spark.sparkContext.broadcast(model)
@@ -169,14 +166,12 @@ def train(docs: DataFrame, rounds: int = 4, step: float = 0.5, prior: float = 20
     by_class = rare.groupBy(_tail_class(F.col("word")).alias("k")).agg(
         F.sum(F.col("n") + 0.5).alias("mass"), F.sum(F.when(F.col("n") == 1, 1.0).otherwise(0.0)).alias("once")
     )
-    unseen = np.full(TAIL_CLASSES, 0.5)
     for row in by_class.collect():
         model.mass[HEAD_CLASSES + row.k] = row.mass
-        unseen[row.k] += row.once  # unseen words are as likely as those seen once
-    model.mass[HEAD_CLASSES:] += unseen
+        model.unseen[row.k] += row.once  # unseen words are as likely as those seen once
+    model.mass[HEAD_CLASSES:] += model.unseen
     model.bias = np.log(np.maximum(model.mass, 0.5) / np.maximum(model.mass, 0.5).sum()).astype(np.float32)
     _rounds(model, docs, rounds, step, prior)
-    model.unseen = unseen
     return model, rare, int(total), int(different)
 
 
@@ -204,26 +199,25 @@ def score_texts(docs: DataFrame, keep: list[str], training: DataFrame) -> DataFr
         own[frequent] = np.log10(model.counts[ids[frequent]] + 0.5)
         starts = np.cumsum(lengths) - lengths
         ends = np.cumsum(np.add.reduceat(~frequent, starts, dtype=np.int64))
-        tails = [Counter(words[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
         return {
             "n_tokens": lengths, "n_frequent": np.add.reduceat(frequent, starts, dtype=np.int64),
             "own": np.add.reduceat(own, starts), "placed": np.add.reduceat(score, starts),
-            "tail": [[{"word": w.decode(), "n": n} for w, n in t.items()] for t in tails],
+            "tail": [b" ".join(words[a:b]).decode() if b > a else None for a, b in zip([0, *ends[:-1]], ends)],
         }
 
-    schema = "n_tokens long, n_frequent long, own double, placed double, tail array<struct<word:string,n:long>>"
+    schema = "n_tokens long, n_frequent long, own double, placed double, tail string"
     columns = docs.select(F.struct(*keep).alias("row"), "text")
     scored = materialize(map_texts(columns, ["row"], schema, make).withColumn("number", F.monotonically_increasing_id()))
 
-    looked_up = scored.select("number", F.explode("tail").alias("t")).select("number", "t.*").join(
+    looked_up = scored.select("number", F.explode(F.split("tail", " ")).alias("word")).join(
         rare.withColumnRenamed("n", "seen"), "word", "left"
     )
     unseen = F.array(*(F.lit(float(np.log10(u))) for u in model.unseen))
-    n, seen = F.col("n"), F.col("seen")
+    seen = F.col("seen")
     tails = looked_up.groupBy("number").agg(
-        F.sum(F.when(seen.isNotNull(), n).otherwise(0)).alias("tail_known"),
-        F.sum(n * F.log10(F.coalesce(seen, F.lit(0)) + 0.5)).alias("tail_own"),
-        F.sum(n * F.when(seen.isNotNull(), F.log10(seen + 0.5)).otherwise(unseen[_tail_class(F.col("word")).cast("int")])).alias("tail_placed"),
+        F.count("seen").alias("tail_known"),
+        F.sum(F.log10(F.coalesce(seen, F.lit(0)) + 0.5)).alias("tail_own"),
+        F.sum(F.when(seen.isNotNull(), F.log10(seen + 0.5)).otherwise(unseen[_tail_class(F.col("word")).cast("int")])).alias("tail_placed"),
     )
     both = scored.drop("tail").join(tails, "number", "left").na.fill(0, ["tail_known", "tail_own", "tail_placed"])
     return both.select(

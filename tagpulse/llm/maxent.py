@@ -116,8 +116,25 @@ class HashedModel:
         return np.stack([seen.reshape(BUCKETS, CLASSES).astype(np.float32), expected])
 
 
-def _start_model(vocabulary: DataFrame) -> HashedModel:
-    top = vocabulary.filter(F.col("n") >= HEAD_COUNT).orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
+def _level(count: Column) -> Column:
+    """Word counts on a logarithmic scale of quarter doublings."""
+    return F.floor(F.log2(count) * 4)
+
+
+def _frequent_level(vocabulary: DataFrame) -> int:
+    """The lowest level from which on there are at most HEAD_WORDS words."""
+    sizes = vocabulary.filter(F.col("n") >= HEAD_COUNT).groupBy(_level(F.col("n")).alias("level")).count()
+    level, words = 1 << 30, 0
+    for row in sizes.orderBy(F.desc("level")).collect():
+        words += row["count"]
+        if words > HEAD_WORDS:
+            break
+        level = row.level
+    return level
+
+
+def _start_model(frequent: DataFrame) -> HashedModel:
+    top = frequent.toPandas().sort_values(["n", "word"], ascending=[False, True])
     counts = top.n.to_numpy(dtype=float)
     share = np.cumsum(np.sqrt(counts)) / max(np.sqrt(counts).sum(), 1)
     classes = np.minimum((share * HEAD_CLASSES).astype(int), HEAD_CLASSES - 1)
@@ -158,11 +175,9 @@ def train(docs: DataFrame, rounds: int = 4, step: float = 0.5, prior: float = 20
     """Fit the model on ``docs`` (``text``); also returns the word counts, their sum and their number."""
     vocabulary = materialize(count_words(docs))
     total, different = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = _start_model(vocabulary)
-    last = float(model.counts[-1]) if len(model.counts) else float("inf")
-    # The frequent words come first by count and then by the word itself.
-    border = max((w for w, i in model.words.items() if model.counts[i] == last), default=b"").decode()
-    rare = materialize(vocabulary.filter((F.col("n") < last) | ((F.col("n") == last) & (F.col("word") > border))))
+    is_frequent = (F.col("n") >= HEAD_COUNT) & (_level(F.col("n")) >= _frequent_level(vocabulary))
+    model = _start_model(vocabulary.filter(is_frequent))
+    rare = materialize(vocabulary.filter(~is_frequent))
     by_class = rare.groupBy(_tail_class(F.col("word")).alias("k")).agg(
         F.sum(F.col("n") + 0.5).alias("mass"), F.sum(F.when(F.col("n") == 1, 1.0).otherwise(0.0)).alias("once")
     )

@@ -25,6 +25,7 @@ from tagpulse.llm.texts import map_texts
 UNDETERMINED = "und"
 LONGEST_WORD = 64  # letters; longer runs are scored in stretches of this many
 CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 4_000  # in one lattice
 LETTERS = regex.compile(r"\p{L}+")
 START = "▁"
 STRANGE = 1e-7  # probability of a letter on its own, whatever the language
@@ -109,11 +110,11 @@ def fit_pieces(pieces: list[str], words: list[str], counts: np.ndarray, rounds:
     matcher = piece_matcher(pieces)
     for _ in range(rounds):
         uses = np.zeros_like(p)
-        for at in range(0, len(words), 20_000):
-            lattice = Lattice(matcher, words[at : at + 20_000])
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            lattice = Lattice(matcher, words[at : at + WORDS_AT_ONCE])
             alpha, beta = lattice.forward(p), lattice.backward(p)
             word = np.searchsorted(lattice.first, lattice.start, side="right") - 1
-            share = (counts[at : at + 20_000] / alpha[lattice.last])[word]
+            share = (counts[at : at + WORDS_AT_ONCE] / alpha[lattice.last])[word]
             np.add.at(uses, lattice.piece, alpha[lattice.start] * p[lattice.piece] * beta[lattice.end] * share)
         p[:-1] = (uses[:-1] + 0.01) / (uses[:-1] + 0.01).sum(0)
     return p
@@ -144,8 +145,8 @@ class LanguageModel:
             self.rows, self.known = {}, self.known[:0]
             fresh = sorted(set(words))
         made = [self.known]
-        for at in range(0, len(fresh), 20_000):
-            lattice = Lattice(self.matcher, fresh[at : at + 20_000])
+        for at in range(0, len(fresh), WORDS_AT_ONCE):
+            lattice = Lattice(self.matcher, fresh[at : at + WORDS_AT_ONCE])
             made.append(np.log(lattice.forward(self.p)[lattice.last]))
         self.known = np.concatenate(made)
         self.rows.update(zip(fresh, range(len(self.rows), len(self.rows) + len(fresh))))

@@ -169,8 +169,10 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_texts(docs: DataFrame, keep: list[str], vocabulary: str = "word_bpe_49k.json") -> DataFrame:
-    """``keep`` columns with ``token_ids`` and ``decoded`` (the ids turned back into text).
+def encode_texts(
+    docs: DataFrame, keep: list[str], vocabulary: str = "word_bpe_49k.json", decode: bool = True, text: str = "text"
+) -> DataFrame:
+    """``keep`` columns with ``token_ids`` and, if wanted, ``decoded`` (the ids turned back into text).
 
     ``vocabulary`` is a file name in TOKENIZER_DIR.  A null or blank text has
     no tokens and decodes to "".
@@ -179,6 +181,6 @@ def encode_texts(docs: DataFrame, keep: list[str], vocabulary: str = "word_bpe_4
     def make(texts: list[str]) -> dict[str, list]:
         encoder = load_encoder(tokenizer_file(vocabulary))
         ids = [encoder.encode(t) for t in texts]
-        return {"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]}
+        return {"token_ids": ids, "decoded": [encoder.decode(i) for i in ids] if decode else []}
 
-    return map_texts(docs, keep, "token_ids array<int>, decoded string", make)
+    return map_texts(docs, keep, "token_ids array<int>" + ", decoded string" * decode, make, text)

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.texts import map_texts
+from tagpulse.llm.texts import map_texts, numbered, restored, text_column
 
 UNDETERMINED = "und"
 LONGEST_WORD = 64  # letters; longer runs are scored in stretches of this many
@@ -193,7 +193,7 @@ def train_language_model(docs: DataFrame, vocabulary: str, sample_docs: int = 50
     return LanguageModel(languages, pieces, fit_pieces(pieces, list(table.index), table.to_numpy(dtype=float)))
 
 
-def identify_languages(docs: DataFrame, keep: list[str], model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, keep: list[str], model: LanguageModel, text: str = "text") -> DataFrame:
     """``keep`` columns with ``lang_pred`` and ``score``, the language's share of the text's probability.
 
     A text without letters, or null, is ``und`` with score 0.
@@ -204,7 +204,7 @@ def identify_languages(docs: DataFrame, keep: list[str], model: LanguageModel) -
         languages, sure = shared.value.predict(texts)
         return {"lang_pred": languages, "score": sure}
 
-    return map_texts(docs, keep, "lang_pred string, score double", make)
+    return map_texts(docs, keep, "lang_pred string, score double", make, text)
 
 
 def tokenizer_path(name: str = "piece_bpe_32k.model") -> str:
@@ -221,5 +221,6 @@ def drop_unidentified(docs: DataFrame, vocabulary: str) -> DataFrame:
     model = train_language_model(docs, vocabulary)
     if not model.languages:
         return docs
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
-    return identify_languages(whole, ["row"], model).filter(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    rows = numbered(docs)
+    found = identify_languages(rows, rows.columns, model, text_column(docs))
+    return restored(found.filter(F.col("lang_pred") != UNDETERMINED), docs)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.texts import map_texts
+from tagpulse.llm.texts import map_texts, numbered, restored, text_column
 from tagpulse.operators.components import connected_components
 from tagpulse.sources.workspace import materialize
 
@@ -51,10 +51,10 @@ def fingerprint(text: str, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def fingerprint_texts(docs: DataFrame, keep: list[str], shingle_words: int = 3) -> DataFrame:
+def fingerprint_texts(docs: DataFrame, keep: list[str], shingle_words: int = 3, text: str = "text") -> DataFrame:
     """``keep`` columns with ``fingerprint`` (long); a null text counts as empty."""
     return map_texts(
-        docs, keep, "fingerprint long", lambda texts: {"fingerprint": [fingerprint(t, shingle_words) for t in texts]}
+        docs, keep, "fingerprint long", lambda texts: {"fingerprint": [fingerprint(t, shingle_words) for t in texts]}, text
     )
 
 
@@ -133,13 +133,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Among rows that share this id, the smallest fingerprint wins and repeats
     go.  All columns of ``docs`` stay as they are.
     """
-    columns = docs.columns
     groups = near_duplicates(docs, shingle_words, max_bits)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")
     chosen = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("lone")).agg(
         F.min(order).alias("kept")
     ).select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.fingerprint").alias("kept_fp"))
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), "doc_id", "text")
-    marked = fingerprint_texts(whole, ["row", "doc_id"], shingle_words)
-    kept = marked.join(chosen, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("fingerprint") == F.col("kept_fp")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "fingerprint"]).select("row.*")
+    rows = numbered(docs)
+    key = F.col(text_column(docs, "doc_id"))
+    marked = fingerprint_texts(rows, rows.columns, shingle_words, text_column(docs))
+    kept = marked.join(chosen, key.eqNullSafe(F.col("kept_id")) & (F.col("fingerprint") == F.col("kept_fp")), "left_semi")
+    return restored(kept.dropDuplicates([text_column(docs, "doc_id"), "fingerprint"]), docs)

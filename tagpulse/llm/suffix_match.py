@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.texts import map_texts
+from tagpulse.llm.texts import map_texts, numbered, restored, text_column
 from tagpulse.sources.workspace import materialize
 
 BLOCK_WORDS = 2_000_000
@@ -103,7 +103,7 @@ def benchmark_blocks(items: DataFrame, window: int, block_words: int = BLOCK_WOR
         yield BenchmarkBlock(block, window)
 
 
-def _search(docs: DataFrame, keep: list[str], block: BenchmarkBlock | None) -> DataFrame:
+def _search(docs: DataFrame, keep: list[str], block: BenchmarkBlock | None, text: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
     def make(texts: list[str]) -> dict[str, list]:
@@ -118,7 +118,7 @@ def _search(docs: DataFrame, keep: list[str], block: BenchmarkBlock | None) -> D
                 hits[doc].append((at - int(ends[doc]) + len(split[doc]) + 1, k))
         return {"n_words": [len(w) for w in split], "found": [block.matches(h) if h else [] for h in hits]}
 
-    return map_texts(docs, keep, f"n_words long, found {MATCHES}", make)
+    return map_texts(docs, keep, f"n_words long, found {MATCHES}", make, text)
 
 
 def _covered(found) -> object:
@@ -135,7 +135,9 @@ def _covered(found) -> object:
     )
 
 
-def match_benchmark(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int = 10, block_words: int = BLOCK_WORDS) -> DataFrame:
+def match_benchmark(
+    docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int = 10, block_words: int = BLOCK_WORDS, text: str = "text"
+) -> DataFrame:
     """Longest verbatim matches of benchmark items in every document.
 
     ``benchmark`` has ``item_id, text``.  Returns the ``keep`` columns of
@@ -145,20 +147,21 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, keep: list[str], wind
     no words.  A benchmark beyond ``block_words`` words is searched for in
     blocks, one pass over the documents each.
     """
-    source = docs.select(*keep, F.col("text").alias("body"), F.array().cast(MATCHES).alias("matches"))
     blocks = benchmark_blocks(benchmark, window, block_words)
     block = next(blocks, None)
+    columns = list(dict.fromkeys([*keep, text]))
+    source, before = docs.select(*columns), []
     while True:
         following = next(blocks, None)
-        carried = [*keep, "matches", *(["body"] if following else [])]
-        done = _search(source.withColumn("text", F.col("body")), carried, block)
-        done = done.withColumn("matches", F.concat("matches", "found")).drop("found")
+        done = _search(source, [*(columns if following else keep), *before], block, text)
+        matches = F.concat("matches", "found") if before else F.col("found")
+        done = done.withColumn("matches", matches).drop("found")
         if following is None:
             return done.select(*keep, "n_words", _covered(F.col("matches")).alias("n_hit"), "matches")
-        source, block = materialize(done.drop("n_words")), following
+        source, block, before = materialize(done.drop("n_words")), following, ["matches"]
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents without any benchmark match, all columns unchanged."""
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
-    return match_benchmark(whole, benchmark, ["row"], window).filter(F.col("n_hit") == 0).select("row.*")
+    rows = numbered(docs)
+    return restored(match_benchmark(rows, benchmark, rows.columns, window, text=text_column(docs)).filter(F.col("n_hit") == 0), docs)

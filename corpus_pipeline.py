@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.llm import bpe, language, line_templates, simhash, suffix_match
+from tagpulse.llm.texts import numbered, text_column
 from tagpulse.sources.workspace import run_folder
 
 
@@ -36,9 +37,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids of every text."""
-    names = docs.columns
-    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), "text")
-    return bpe.encode_texts(whole, ["row"]).select(*(F.col(f"row.`{c}`") for c in names if c != "token_ids"), "token_ids")
+    rows = numbered(docs)
+    tokens = bpe.encode_texts(rows, rows.columns, decode=False, text=text_column(docs))
+    kept = (F.col(c).alias(name) for c, name in zip(rows.columns, docs.columns) if name != "token_ids")
+    return tokens.select(*kept, "token_ids")
 
 
 STAGES = [

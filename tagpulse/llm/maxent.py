@@ -138,7 +138,7 @@ def _start_model(frequent: DataFrame) -> HashedModel:
     counts = top.n.to_numpy(dtype=float)
     share = np.cumsum(np.sqrt(counts)) / max(np.sqrt(counts).sum(), 1)
     classes = np.minimum((share * HEAD_CLASSES).astype(int), HEAD_CLASSES - 1)
-    mass = np.bincount(classes, counts + 0.5, CLASSES)
+    mass = np.bincount(classes, counts + 0.5, CLASSES).astype(float)
     words = {w.encode(): i for i, w in enumerate(top.word)}
     classes = np.concatenate([classes, HEAD_CLASSES + np.arange(TAIL_CLASSES)])
     return HashedModel(words, counts, classes, mass, np.zeros((BUCKETS, CLASSES), np.float32), np.zeros(CLASSES, np.float32), np.full(TAIL_CLASSES, 0.5))
@@ -167,7 +167,7 @@ def _rounds(model: HashedModel, docs: DataFrame, rounds: int, step: float, prior
         if table.empty:
             continue
         seen, expected = (table[[f"{k}{c}" for c in range(CLASSES)]].to_numpy() for k in "se")
-        level = prior * model.mass / model.mass.sum()
+        level = prior * np.maximum(model.mass / model.mass.sum(), 1e-6)
         model.weights[table.bucket] += np.clip(step * np.log((seen + level) / (expected + level)), -3, 3).astype(np.float32)
 
 

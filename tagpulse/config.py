@@ -14,18 +14,14 @@ DEFAULT_TICK_MS = 1772323200000
 DEFAULT_HORIZON = timedelta(hours=3)
 DEFAULT_INTERVAL = timedelta(minutes=30)
 
-# Collector settings: topic name, tracked phrases and the one language kept.
+# Collector settings: topic name and the one language kept.
 DEFAULT_TOPIC = "TwitterStreaming"
-DEFAULT_PHRASES = ("Big Data", "Data mining", "Machine Learning", "Deep Learning")
 LANGUAGE = "en"
 
 # Tags of a post are stored joined by this delimiter; this string alone means "no tags".
 TAG_DELIMITER = ", "
 NO_TAG_SENTINEL = "null"
 
-# The feed accepts at most this many tracked phrases.
-MAX_TRACKED_PHRASES = 400
-
 
 def to_millis(span: timedelta | int) -> int:
     """A duration as whole milliseconds; integers are taken as milliseconds already."""

@@ -2,36 +2,22 @@
 
 A text matches a phrase when every word of the phrase occurs as a whole word
 of the text, in any order, case ignored.  Words are maximal runs of Unicode
-letters, digits and underscores.  A phrase with no words matches nothing.
+letters, decimal digits and underscores.  A phrase with no words matches nothing.
 
-The tracked phrases are a small settings table (the feed accepts at most
-``MAX_TRACKED_PHRASES``), so they are read once, checked against that bound,
-and compiled into one filter expression: every status is matched in a single
+The tracked phrases are a settings table of fixed size.  They are read once
+and held as one array literal, so that every status is matched in a single
 narrow pass with no join and no shuffle.
 """
 
 from __future__ import annotations
 
-import regex
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.config import LANGUAGE, MAX_TRACKED_PHRASES
+from tagpulse.config import LANGUAGE
 
 # Separator between words: anything that is not a letter, a digit or an underscore.
-WORD_SEPARATOR = r"[^\p{L}\p{N}_]+"
-_WORD = regex.compile(r"[\p{L}\p{N}_]+")
-
-
-def phrase_words(phrase: str | None) -> list[str]:
-    """Distinct lower-cased words of a phrase, in order of first occurrence."""
-    if phrase is None:
-        return []
-    seen: dict[str, None] = {}
-    for w in _WORD.findall(phrase):
-        seen.setdefault(w.lower(), None)
-    return list(seen)
+WORD_SEPARATOR = r"[^\p{L}\p{Nd}_]+"
 
 
 def text_words(text: Column) -> Column:
@@ -41,36 +27,28 @@ def text_words(text: Column) -> Column:
 
 
 def load_phrases(phrases: DataFrame) -> list[tuple[int, list[str]]]:
-    """Read the tracked phrases as (phrase_id, words), refusing more than the feed allows."""
-    rows = phrases.select("phrase_id", "phrase").limit(MAX_TRACKED_PHRASES + 1).collect()
-    if len(rows) > MAX_TRACKED_PHRASES:
-        raise ValueError(f"at most {MAX_TRACKED_PHRASES} tracked phrases are supported")
-    return [(int(r.phrase_id), phrase_words(r.phrase)) for r in rows]
+    """Read all tracked phrases as (phrase_id, words), split like the texts."""
+    rows = phrases.select("phrase_id", text_words(F.col("phrase")).alias("words")).collect()
+    return [(int(r.phrase_id), list(r.words)) for r in rows]
 
 
-def phrase_condition(words: Column, phrase: list[str]) -> Column:
-    if not phrase:
-        return F.lit(False)
-    cond = F.array_contains(words, phrase[0])
-    for w in phrase[1:]:
-        cond = cond & F.array_contains(words, w)
-    return cond
+def _matching(words: Column, phrases: list[tuple[int, list[str]]]) -> Column:
+    """The phrases, as structs of id and words, that a text's words match."""
+    table = F.array(*(
+        F.struct(F.lit(pid).cast("bigint").alias("id"), F.array(*map(F.lit, ws)).alias("words")) for pid, ws in phrases if ws
+    ))
+    return F.filter(table, lambda p: F.forall(p["words"], lambda w: F.array_contains(words, w)))
 
 
 def matched_phrase_ids(words: Column, phrases: list[tuple[int, list[str]]]) -> Column:
     """Array of the distinct ids of the phrases a text's words match."""
-    if not phrases:
+    if not any(ws for _, ws in phrases):
         return F.array().cast("array<bigint>")
-    hits = [F.when(phrase_condition(words, ws), F.lit(pid)) for pid, ws in phrases]
-    return F.array_distinct(F.array_compact(F.array(*hits)))
+    return F.array_distinct(F.transform(_matching(words, phrases), lambda p: p["id"]))
 
 
 def matches_any(words: Column, phrases: list[tuple[int, list[str]]]) -> Column:
-    cond = F.lit(False)
-    for _, ws in phrases:
-        if ws:
-            cond = cond | phrase_condition(words, ws)
-    return cond
+    return F.size(matched_phrase_ids(words, phrases)) > 0
 
 
 def is_collected(statuses_lang: Column, words: Column, phrases) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagpulse.config import TAG_DELIMITER
 from tagpulse.functions.timecols import epoch_micros, epoch_millis, utc_day
@@ -49,9 +50,24 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _as_only_item(text: Column) -> Column:
+    """The post in a payload that is one JSON object and nothing else, or null.
+
+    Put into a list, a payload with more than one value gives more items, and
+    one with anything after the object gives none.  A payload that closes the
+    list itself is no value of an object either.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(POST), strict)
+    closes = text.rlike(r"\}\s*\]")
+    value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", strict)["v"]
+    whole = (F.size(items) == 1) & text.rlike(r"^\s*\{") & (~closes | value.isNotNull())
+    return F.when(whole, items[0])
+
+
 def is_single_object(text: Column) -> Column:
-    """True when the payload parses as one JSON object and nothing follows it."""
-    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$")
+    """True when the payload is one JSON object and nothing follows it."""
+    return _as_only_item(text).isNotNull()
 
 
 def decode_payload(value: Column) -> Column:
@@ -62,11 +78,7 @@ def decode_payload(value: Column) -> Column:
     that value's JSON text.  An empty, null, cut-off or non-object payload
     decodes to all-null fields.
     """
-    text = payload_text(value)
-    parsed = F.from_json(text, POST)
-    return F.when(is_single_object(text), parsed).otherwise(
-        F.lit(None).cast(POST)
-    )
+    return _as_only_item(payload_text(value))
 
 
 def decode_topic(topic: DataFrame, keep=("partition", "offset")) -> DataFrame:

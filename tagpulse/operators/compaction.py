@@ -14,15 +14,10 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.timecols import utc_day
 from tagpulse.schemas import MASTER_FIELDS
-from tagpulse.sources.workspace import materialize
 
 # Order in which writes of one post are compared; the greatest wins.
 WRITE_ORDER = ("seq", "hashtag", "content", "user_name", "user_loc", "user_id", "created_date", "created_day")
 
-# Up to this many (tweet_id, seq) ties are resolved through a filter on seq
-# that reaches the Parquet scan; more are resolved with a shuffled semi-join.
-MAX_PUSHED_TIES = 10_000
-
 
 def _write_key() -> Column:
     return F.struct(*[F.col(c) for c in WRITE_ORDER])
@@ -41,48 +36,37 @@ def latest_writes(master: DataFrame) -> DataFrame:
     )
 
 
+def latest_tags(master: DataFrame) -> DataFrame:
+    """``tweet_id, hashtag`` of each post's latest write, reading no other column but seq.
+
+    The tags come right after seq in the order of writes, so nothing else is
+    needed to settle a tie.
+    """
+    best = master.groupBy("tweet_id").agg(F.max(F.struct("seq", "hashtag")).alias("w"))
+    return best.select("tweet_id", F.col("w.hashtag").alias("hashtag"))
+
+
 def latest_writes_between(
     master: DataFrame, lo: int, hi: int, column: str = "created_date", day_column: str | None = None
 ) -> DataFrame:
     """Latest writes whose ``column`` lies in ``(lo, hi]``.
 
-    Equal to ``latest_writes(master).filter(lo < column <= hi)``, but only
-    the interval's rows are read whole (the interval predicate reaches the
-    Parquet scan); the rest of the master is read through two narrow
-    columns, tweet_id and seq.  A post counts when its best write inside the
-    interval has a greater seq than every write outside it.  A tie on seq
-    between an inside and an outside write needs the outside rows whole;
-    those are fetched with a pushed-down filter on the tied seq values.
+    Equal to ``latest_writes(master).filter(lo < column <= hi)``.  A write
+    older than every write inside the interval can't beat any of them, so only
+    rows from the interval's smallest seq on are read.  Where a row inside has
+    no seq (as after a backfill), all rows are compared.
 
     With ``day_column`` (a partition column holding the UTC date of
-    ``column``, as the archive writes it) the interval read also prunes
-    whole day partitions.
-
-    Runs one job eagerly: the narrow comparison is checkpointed, then
-    inspected for ties.
+    ``column``, as the archive writes it) finding that seq also prunes whole
+    day partitions.  Runs one small job eagerly.
     """
     c = F.col(column)
     inside = (c > F.lit(lo)) & (c <= F.lit(hi))
-    outside = master.filter(c.isNull() | ~inside)
-    interval_rows = master.filter(inside)
+    interval = master.filter(inside)
     if day_column is not None:
-        days = F.col(day_column).between(utc_day(F.lit(lo + 1)), utc_day(F.lit(hi)))
-        interval_rows = interval_rows.filter(days)
-    best_inside = latest_writes(interval_rows)
-    outside_top = outside.groupBy("tweet_id").agg(F.max("seq").alias("_outside_seq"))
-    joined = materialize(best_inside.join(outside_top, "tweet_id", "left"))
-
-    won = joined.filter(
-        F.col("_outside_seq").isNull() | (F.col("seq") > F.col("_outside_seq"))
-    ).select(*MASTER_FIELDS)
-    tied = joined.filter(F.col("seq") == F.col("_outside_seq")).select(*MASTER_FIELDS)
-    tied_keys = tied.select("tweet_id", "seq")
-    sample = tied_keys.limit(MAX_PUSHED_TIES + 1).collect()
-    if not sample:
-        return won
-    if len(sample) <= MAX_PUSHED_TIES:
-        seqs = sorted({r.seq for r in sample})
-        outside = outside.filter(F.col("seq").isin(seqs))
-    tied_outside = outside.join(tied_keys, ["tweet_id", "seq"], "left_semi").select(*MASTER_FIELDS)
-    settled = latest_writes(tied.unionByName(tied_outside)).filter(inside)
-    return won.unionByName(settled)
+        interval = interval.filter(F.col(day_column).between(utc_day(F.lit(lo + 1)), utc_day(F.lit(hi))))
+    rows, numbered, first = interval.agg(F.count("*"), F.count("seq"), F.min("seq")).first()
+    if rows == 0:
+        return latest_writes(interval)
+    rivals = master.filter(F.col("seq") >= F.lit(first)) if numbered == rows else master
+    return latest_writes(rivals).filter(inside)

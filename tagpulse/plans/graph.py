@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import tag_set
-from tagpulse.operators.compaction import latest_writes
+from tagpulse.operators.compaction import latest_tags
+from tagpulse.operators.components import connected_components
 from tagpulse.sources.tables import read_master
 from tagpulse.sources.workspace import materialize
 
@@ -40,7 +41,7 @@ def cooccurrence(posts: DataFrame, min_posts: int = 2) -> DataFrame:
 
 def tag_cooccurrence(spark: SparkSession, folder: str, min_posts: int = 2) -> DataFrame:
     """Posts carrying each pair of distinct tags together, for pairs in at least ``min_posts`` posts."""
-    return cooccurrence(latest_writes(read_master(spark, folder)), min_posts)
+    return cooccurrence(latest_tags(read_master(spark, folder)), min_posts)
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -49,26 +50,11 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component (min-label propagation)."""
-    arcs = materialize(_both_directions(edges).select("src", "dst"))
-    labels = materialize(arcs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offers = arcs.join(labels, arcs.src == labels.node).groupBy("dst").agg(F.min("label").alias("offer"))
-        updated = materialize(labels.join(offers, labels.node == offers.dst, "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
-        ))
-        labels = updated.select("node", "label")
-        if updated.filter(F.col("moved")).isEmpty():
-            break
-    return labels
-
-
 def tag_clusters(spark: SparkSession, folder: str, min_posts: int = 2) -> DataFrame:
     """Connected components of the co-occurrence graph: each tag's cluster (smallest tag) and size."""
     labels = connected_components(tag_cooccurrence(spark, folder, min_posts))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("hashtag"), F.col("label").alias("cluster"), "size")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("hashtag"), F.col("component").alias("cluster"), "size")
 
 
 def _pagerank_round(moves: DataFrame, scores: DataFrame, damping: float, n: int) -> DataFrame:
@@ -82,7 +68,7 @@ def _pagerank_round(moves: DataFrame, scores: DataFrame, damping: float, n: int)
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rounds: int = 300, block: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, block: int = 10) -> DataFrame:
     """Stationary PageRank of an undirected weighted graph, by power iteration.
 
     Rounds run in blocks of ``block`` joins; after each block the scores are
@@ -97,7 +83,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_rou
     if n == 0:
         return nodes.select(F.col("node").alias("hashtag"), F.lit(0.0).alias("score"))
     scores = nodes.withColumn("score", F.lit(1.0 / n)).withColumn("previous", F.lit(0.0))
-    for _ in range(0, max_rounds, block):
+    while True:
         for _ in range(block):
             scores = _pagerank_round(moves, scores, damping, n)
         scores = materialize(scores)

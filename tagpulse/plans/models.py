@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, NGram, RegexTokenizer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +18,24 @@ from tagpulse.functions.tags import explode_tags
 from tagpulse.operators.compaction import latest_writes
 from tagpulse.sources.tables import read_master, read_statuses
 
+WORD_BUCKETS = 1 << 16
 
-def fit_topics(posts: DataFrame, k: int = 8, max_iter: int = 30, vocab: int = 5000, seed: int = 11):
-    """Fit LDA topics on post words (content plus tags); returns the fitted pipeline model."""
+
+def fit_topics(posts: DataFrame, k: int = 8, max_iter: int = 30, seed: int = 11):
+    """Fit LDA topics on post words (content plus tags); returns the fitted pipeline model.
+
+    Words are hashed into ``WORD_BUCKETS`` buckets, so every word counts and
+    the model's size doesn't grow with the vocabulary.
+    """
     text = posts.select(
         "tweet_id", "hashtag", F.concat_ws(" ", F.coalesce("content", F.lit("")), F.coalesce("hashtag", F.lit(""))).alias("text")
     )
     stages = [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_SEPARATOR, minTokenLength=2),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab, minDF=2.0),
-        LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", topicDistributionCol="topics"),
+        SQLTransformer(statement=f"SELECT *, transform(words, w -> string(pmod(hash(w), {WORD_BUCKETS}))) AS buckets FROM __THIS__"),
+        CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=WORD_BUCKETS, minDF=1.0),
+        LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, topicDistributionCol="topics"),
     ]
     return Pipeline(stages=stages).fit(text), text
 
@@ -36,13 +43,17 @@ def fit_topics(posts: DataFrame, k: int = 8, max_iter: int = 30, vocab: int = 50
 def tag_topics(posts: DataFrame, k: int = 8, max_iter: int = 30, seed: int = 11, top_terms: int = 8) -> DataFrame:
     """Each tag's most likely topic: the topic with the highest mean weight over its posts."""
     model, text = fit_topics(posts, k=k, max_iter=max_iter, seed=seed)
-    vocab = model.stages[2].vocabulary
-    lda = model.stages[3]
-    spark = posts.sparkSession
-    terms = lda.describeTopics(top_terms).select(
-        "topic", F.transform("termIndices", lambda i: F.element_at(F.lit(vocab), i + 1)).alias("top_terms")
+    vocab, lda = model.stages[3].vocabulary, model.stages[4]
+    topics = [(r.topic, place, vocab[i]) for r in lda.describeTopics(top_terms).collect() for place, i in enumerate(r.termIndices)]
+    buckets = posts.sparkSession.createDataFrame(topics, "topic int, place int, bucket string")
+    scored = model.transform(text)
+    # A bucket is shown by its most frequent word.
+    words = scored.select(F.explode(F.arrays_zip("words", "buckets")).alias("w")).select("w.words", "w.buckets").groupBy("buckets", "words").count()
+    shown = words.groupBy("buckets").agg(F.max_by("words", F.struct("count", "words")).alias("term"))
+    terms = buckets.join(shown, buckets.bucket == shown.buckets).groupBy("topic").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda t: t["term"]).alias("top_terms")
     )
-    weights = model.transform(text).select("hashtag", vector_to_array("topics").alias("w"))
+    weights = scored.select("hashtag", vector_to_array("topics").alias("w"))
     tags = explode_tags(weights, keep=("w",), out="tag")
     per_topic = tags.select("tag", F.posexplode("w").alias("topic", "weight")).groupBy("tag", "topic").agg(
         F.avg("weight").alias("weight"), F.count(F.lit(1)).alias("occurrences")
@@ -52,8 +63,7 @@ def tag_topics(posts: DataFrame, k: int = 8, max_iter: int = 30, seed: int = 11,
         F.col("tag").alias("hashtag"), F.col("b.topic").cast("int").alias("topic"), F.col("b.weight").alias("weight"),
         F.col("b.occurrences").alias("occurrences"),
     )
-    del spark
-    return out.join(terms.withColumn("topic", F.col("topic").cast("int")), "topic", "left")
+    return out.join(terms, "topic", "left")
 
 
 def tag_topic_model(spark: SparkSession, folder: str, k: int = 8, max_iter: int = 30, seed: int = 11) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import explode_tags
 from tagpulse.functions.timecols import utc_day
-from tagpulse.operators.compaction import latest_writes
+from tagpulse.operators.compaction import latest_tags, latest_writes
 from tagpulse.operators.counting import count_tags, top_k_tags
 from tagpulse.sources.tables import read_master
 
@@ -46,7 +46,7 @@ def approx_top_tags(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     one row per distinct tag and spills when needed, and the top k from a
     bounded per-task top-k; the estimates are therefore exact.
     """
-    top = top_k_tags(count_tags(latest_writes(read_master(spark, folder))), k)
+    top = top_k_tags(count_tags(latest_tags(read_master(spark, folder))), k)
     return top.select("hashtag", F.col("count").alias("count_estimate"))
 
 

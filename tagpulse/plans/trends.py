@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tagpulse.config import DEFAULT_HORIZON, DEFAULT_INTERVAL, DEFAULT_TICK_MS, to_millis
 from tagpulse.functions.tags import explode_tags
 from tagpulse.functions.timecols import utc_day, utc_hour_of_millis
-from tagpulse.operators.compaction import latest_writes, latest_writes_between
+from tagpulse.operators.compaction import latest_tags, latest_writes, latest_writes_between
 from tagpulse.operators.counting import count_tags, top_k_per_group, top_k_tags
 from tagpulse.sources.tables import read_master
 from tagpulse.streaming.windows import slot_end, spread_slots
@@ -27,7 +27,7 @@ def latest_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_counts_all_time(spark: SparkSession, folder: str) -> DataFrame:
     """Tag occurrences over the whole history, one latest write per post."""
-    return count_tags(latest_posts(spark, folder))
+    return count_tags(latest_tags(read_master(spark, folder)))
 
 
 def hourly_counts(posts: DataFrame) -> DataFrame:

@@ -49,12 +49,15 @@ def topic_stream(
     """The post topic as a stream: Kafka when options are given, else landed topic files.
 
     ``starting_ms`` skips records published before that time: Kafka starts
-    reading at that timestamp, landed files are filtered on it.
+    reading at that timestamp, landed files are filtered on it.  Without it,
+    a new query reads all retained records unless the options say otherwise.
     """
     if kafka_options:
         options = dict(kafka_options)
         if starting_ms is not None:
             options.setdefault("startingTimestamp", str(starting_ms))
+        elif "startingTimestamp" not in options:
+            options.setdefault("startingOffsets", "earliest")
         return kafka_stream(spark, options)
     stream = file_stream(spark, table_path(folder, "topic_log"), schemas.TOPIC, max_files=max_files)
     if starting_ms is not None:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.operators.counting import global_rank, rank_tags, top_k_tags
-from tagpulse.plans.graph import connected_components, cooccurrence, pagerank
+from tagpulse.operators.components import connected_components
+from tagpulse.plans.graph import cooccurrence, pagerank
 from tagpulse.plans.models import guess_languages, tag_topics
 from tagpulse.plans.sketches import approx_distinct_authors_per_tag, approx_ingest_lag_quantiles, approx_top_tags, sample_posts
 from tagpulse.plans.trends import forecast_tag_counts, tag_counts_all_time
@@ -38,7 +39,7 @@ def _edges(spark, edges):
 
 def test_components_match_union_find(spark):
     edges = [("a", "b", 2), ("b", "c", 3), ("d", "e", 2), ("f", "g", 5), ("g", "h", 2), ("h", "f", 1)]
-    labels = {r.node: r.label for r in connected_components(_edges(spark, edges)).collect()}
+    labels = {r.node: r.component for r in connected_components(_edges(spark, edges)).collect()}
     assert labels == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "f", "g": "f", "h": "f"}
 
 

@@ -3,9 +3,10 @@
 import json
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.functions.phrases import load_phrases, phrase_words
+from tagpulse.functions.phrases import load_phrases, matched_phrase_ids, text_words
 from tagpulse.functions.posts import decode_payload
 from tagpulse.schemas import PHRASES, POST_FIELDS, STATUS
 from tagpulse.streaming.topic import collected_posts, quarantine_rows
@@ -40,9 +41,23 @@ def test_collected_messages(spark):
     ]
 
 
-def test_phrase_words():
-    assert phrase_words("  deep   LEARNING ") == ["deep", "learning"]
-    assert phrase_words("   ") == []
+def test_phrases_are_split_like_texts_and_may_be_many(spark):
+    rows = [(1, "  deep   LEARNING "), (2, "   "), *((i, f"word{i} other") for i in range(3, 404))]
+    phrases = load_phrases(spark.createDataFrame(rows, "phrase_id long, phrase string"))
+    assert phrases[0] == (1, ["deep", "learning"]) and phrases[1] == (2, []) and len(phrases) == 403
+    texts = spark.createDataFrame([("Learning, deep word403 OTHER",), ("other",), ("deep\u00b2 learning",), (None,)], "text string")
+    found = texts.select(matched_phrase_ids(text_words(F.col("text")), phrases).alias("ids")).collect()
+    assert [r.ids for r in found] == [[1, 403], [], [1], []]
+
+
+# Made-up payloads that are more or less than one JSON object.
+@pytest.mark.parametrize("payload", [
+    '{"tweet_id":1}{"tweet_id":2}', '{"tweet_id":4} x}', "{'tweet_id':5}", '{"tweet_id":1}],[{"tweet_id":2}', '{"tweet_id":1},{"tweet_id":2}',
+    '[{"tweet_id":1}]', "1", "",
+])
+def test_payloads_that_are_not_one_object_decode_to_nulls(spark, payload):
+    row = spark.createDataFrame([(payload,)], "value string").select(decode_payload(F.col("value")).alias("p")).first()
+    assert row.p is None or set(row.p) == {None}
 
 
 # Made-up payloads: broken, mistyped and odd messages.

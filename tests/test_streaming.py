@@ -10,7 +10,7 @@ from tagpulse.schemas import TOPIC, VIEW
 from tagpulse.sources.streams import file_stream
 from tagpulse.sources.tables import read_topic
 from tagpulse.sources.views import SnapshotLog
-from tagpulse.streaming.extra import start_first_delivery_view, start_trailing_counts
+from tagpulse.streaming.extra import burst_alerts, start_first_delivery_view, start_trailing_counts, start_user_bursts
 from tagpulse.streaming.runner import run_to_end
 from tagpulse.streaming.speed import start_speed_view
 from tagpulse.streaming.topic import start_archive
@@ -77,3 +77,16 @@ def test_archive_restart_loses_and_doubles_nothing(spark, data_dir, tmp_path):
     run_to_end(start_archive(file_stream(spark, src, TOPIC), master, ck))
     want = decode_topic(topic, keep=()).filter(F.col("tweet_id").isNotNull()).count()
     assert spark.read.parquet(master).count() == want
+
+
+def test_burst_alerts_do_not_depend_on_how_the_stream_is_cut(spark, data_dir, tmp_path):
+    _, cut = _cut_topic(spark, data_dir, 4)
+    results = []
+    for name, steps in (("one", [(1, 2, 3, 4)]), ("four", [(1, 2), (3, 4)])):
+        out, log = str(tmp_path / name), SnapshotLog(spark, str(tmp_path / f"{name}-log"))
+        for slices in steps:  # the second step restarts the query
+            _land(cut, out, slices)
+            files = None if name == "one" else 1
+            run_to_end(start_user_bursts(file_stream(spark, out, TOPIC, max_files=files), log, str(tmp_path / f"{name}-ck"), threshold=3))
+        results.append(sorted(map(tuple, burst_alerts(log).collect())))
+    assert results[0] == results[1] and results[0]

@@ -1,8 +1,13 @@
 """Stored views: missing views, unpublished snapshots, export round trip."""
 
-from tagpulse.operators.counting import merge_views, rank_tags
-from tagpulse.plans.serving import read_ranking_json, serve_ranking, write_ranking_json
-from tagpulse.schemas import EXPORT, VIEW
+from pyspark.sql import functions as F
+
+from tagpulse.functions.posts import decode_topic
+from tagpulse.operators.counting import count_tags, merge_views, rank_tags
+from tagpulse.plans.serving import Refresher, read_ranking_json, serve_ranking, write_ranking_json
+from tagpulse.schemas import EXPORT, TOPIC, VIEW
+from tagpulse.sources.streams import file_stream, topic_stream
+from tagpulse.sources.tables import read_master, read_topic
 from tagpulse.sources.views import ViewStore
 
 
@@ -46,10 +51,6 @@ def test_export_round_trip(spark, tmp_path):
 
 
 def test_refresh_with_replay_slack_counts_the_same(spark, data_dir, tmp_path):
-    from tagpulse.plans.serving import Refresher
-    from tagpulse.sources.streams import topic_stream
-    from tagpulse.sources.tables import read_master
-
     folder = f"{data_dir}/odd"
     results = []
     for slack in (None, 3 * 3600 * 1000):
@@ -62,3 +63,42 @@ def test_refresh_with_replay_slack_counts_the_same(spark, data_dir, tmp_path):
         refresher.refresh(1772325000000)
         results.append(sorted(map(tuple, serve_ranking(store).collect())))
     assert results[0] == results[1] and results[0]
+
+
+def test_refreshing_a_tick_again_gives_the_same_ranking(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/odd"
+    store = ViewStore(spark, str(tmp_path / "store"))
+    refresher = Refresher(spark, store, read_master(spark, folder), lambda start: topic_stream(spark, folder, starting_ms=start), str(tmp_path / "ck"))
+    seen = []
+    for _ in range(2):
+        refresher.refresh(1772323200000)
+        seen.append(sorted((r.value, r["count"]) for r in serve_ranking(store).collect()))
+    refresher.stop()
+    assert seen[0] == seen[1] and seen[0]
+
+
+def test_a_committed_snapshot_is_never_rewritten(spark, tmp_path):
+    log = ViewStore(spark, str(tmp_path / "store")).new_speed_log(1)
+    log.write(_view(spark, [("x", 1)]), 0)
+    path = log.latest()
+    log.write(_view(spark, [("x", 9)]), 0)
+    assert log.latest() == path and log.read_latest(VIEW).first()["count"] == 1
+
+
+def test_live_refresh_counts_records_that_land_during_and_after_the_handover(spark, data_dir, tmp_path):
+    topic = read_topic(spark, f"{data_dir}/odd")
+    landed, tick = str(tmp_path / "topic"), 1772323200000
+    part = lambda k: topic.filter(F.pmod("offset", F.lit(3)) == k).coalesce(1).write.mode("append").parquet(landed)
+    store = ViewStore(spark, str(tmp_path / "store"))
+    master = read_master(spark, f"{data_dir}/odd")
+    refresher = Refresher(spark, store, master, lambda start: file_stream(spark, landed, TOPIC), str(tmp_path / "ck"), trigger="200 milliseconds")
+    part(0)
+    refresher.refresh(tick)
+    part(1)
+    query = refresher.refresh(tick + 1)
+    part(2)
+    query.processAllAvailable()
+    speed = {r.hashtag: r["count"] for r in store.read_views()[1].collect()}
+    refresher.stop()
+    expected = count_tags(decode_topic(topic, keep=()).filter(F.col("created_date") > tick + 1))
+    assert speed == {r.hashtag: r["count"] for r in expected.collect()} and speed

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.timecols import utc_day
 from tagpulse.schemas import MASTER_FIELDS
+from tagpulse.sources.workspace import materialize
 
 # Order in which writes of one post are compared; the greatest wins.
 WRITE_ORDER = ("seq", "hashtag", "content", "user_name", "user_loc", "user_id", "created_date", "created_day")
@@ -46,6 +47,28 @@ def latest_tags(master: DataFrame) -> DataFrame:
     return best.select("tweet_id", F.col("w.hashtag").alias("hashtag"))
 
 
+def latest_fields(master: DataFrame, *fields: str) -> DataFrame:
+    """``tweet_id, hashtag`` and ``fields`` of each post's latest write, without reading the other columns.
+
+    Writes that tie on seq and hashtag but differ in ``fields`` are rare; only
+    the posts that have some are settled by the full order of writes.  Stores
+    the narrow result once.
+    """
+    mark = F.shiftright(F.xxhash64(*(x for f in fields for x in (F.col(f).isNull(), F.col(f)))), 1)
+    marked = master.select("tweet_id", "seq", "hashtag", *fields, mark.alias("_mark"))
+    best = materialize(marked.groupBy("tweet_id").agg(
+        F.max(F.struct("seq", "hashtag", "_mark", *fields)).alias("w"),
+        F.max(F.struct("seq", "hashtag", (-F.col("_mark")).alias("_mark"))).alias("other"),
+    ))
+    columns = ["tweet_id", "hashtag", *fields]
+    clear = F.col("w._mark") == -F.col("other._mark")
+    settled = best.filter(clear).select("tweet_id", "w.hashtag", *(f"w.{f}" for f in fields))
+    unclear = best.filter(~clear).select("tweet_id")
+    if unclear.isEmpty():
+        return settled
+    return settled.unionByName(latest_writes(master.join(unclear, "tweet_id", "left_semi")).select(*columns))
+
+
 def latest_writes_between(
     master: DataFrame, lo: int, hi: int, column: str = "created_date", day_column: str | None = None
 ) -> DataFrame:

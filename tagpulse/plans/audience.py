@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.config import DEFAULT_HORIZON, DEFAULT_TICK_MS, to_millis
 from tagpulse.functions.tags import explode_tags, has_tags, tag_tokens
-from tagpulse.operators.compaction import latest_writes, latest_writes_between
+from tagpulse.operators.compaction import latest_fields, latest_tags, latest_writes, latest_writes_between
 from tagpulse.operators.counting import count_tags, top_k_per_group
 from tagpulse.sources.tables import read_master
 
@@ -46,14 +46,14 @@ def poster_activity(spark: SparkSession, folder: str, as_of: int = DEFAULT_TICK_
 
 def location_top_tags(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The k most used tags per author location, as typed."""
-    posts = latest_writes(read_master(spark, folder)).filter(F.col("user_loc").isNotNull())
+    posts = latest_fields(read_master(spark, folder), "user_loc").filter(F.col("user_loc").isNotNull())
     top = top_k_per_group(count_tags(posts, by=("user_loc",)), ["user_loc"], k)
     return top.select("user_loc", F.col("rank").cast("int"), "hashtag", "count")
 
 
 def latest_user_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's latest name and location, activity span and post count."""
-    posts = latest_writes(read_master(spark, folder))
+    posts = latest_fields(read_master(spark, folder), "created_date", "user_id", "user_name", "user_loc")
     agg = posts.groupBy("user_id").agg(
         F.max(F.struct("created_date", "tweet_id", "user_name", "user_loc")).alias("last"),
         F.count(F.lit(1)).alias("posts"),
@@ -87,7 +87,7 @@ def shared_content(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings per lower-cased tag: how many, the most used one, and total occurrences."""
-    posts = latest_writes(read_master(spark, folder)).filter(has_tags(F.col("hashtag")))
+    posts = latest_tags(read_master(spark, folder)).filter(has_tags(F.col("hashtag")))
     tokens = posts.select(F.explode(tag_tokens(F.col("hashtag"), lower=False)).alias("token"))
     per_token = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).withColumn("hashtag", F.lower("token"))
     agg = per_token.groupBy("hashtag").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import explode_tags
 from tagpulse.functions.timecols import utc_day
-from tagpulse.operators.compaction import latest_tags, latest_writes
+from tagpulse.operators.compaction import latest_fields, latest_tags, latest_writes
 from tagpulse.operators.counting import count_tags, top_k_tags
 from tagpulse.sources.tables import read_master
 
@@ -19,13 +19,13 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_authors_per_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct authors per tag (HyperLogLog++, fixed-size state per tag)."""
-    tags = explode_tags(latest_writes(read_master(spark, folder)), keep=("user_id",), out="hashtag")
+    tags = explode_tags(latest_fields(read_master(spark, folder), "user_id"), keep=("user_id",), out="hashtag")
     return tags.groupBy("hashtag").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("authors_estimate"))
 
 
 def approx_distinct_tags_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct tags per UTC day of creation."""
-    posts = latest_writes(read_master(spark, folder)).withColumn("day", utc_day(F.col("created_date")))
+    posts = latest_fields(read_master(spark, folder), "created_date").withColumn("day", utc_day(F.col("created_date")))
     tags = explode_tags(posts, keep=("day",), out="hashtag")
     return tags.groupBy("day").agg(F.approx_count_distinct("hashtag", DISTINCT_RSD).cast("bigint").alias("tags_estimate"))
 

@@ -9,20 +9,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.config import DEFAULT_HORIZON, DEFAULT_INTERVAL, DEFAULT_TICK_MS, to_millis
 from tagpulse.functions.tags import explode_tags
 from tagpulse.functions.timecols import utc_day, utc_hour_of_millis
-from tagpulse.operators.compaction import latest_tags, latest_writes, latest_writes_between
+from tagpulse.operators.compaction import latest_fields, latest_tags, latest_writes_between
 from tagpulse.operators.counting import count_tags, top_k_per_group, top_k_tags
 from tagpulse.sources.tables import read_master
 from tagpulse.streaming.windows import slot_end, spread_slots
 
 
 def latest_posts(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_writes(read_master(spark, folder))
+    """Tags and creation time of every post's latest write."""
+    return latest_fields(read_master(spark, folder), "created_date")
 
 
 def tag_counts_all_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,8 +171,8 @@ def tag_burst_alerts(
 def tag_share_of_voice(spark: SparkSession, folder: str) -> DataFrame:
     """Each tag's share of all tag occurrences in its UTC hour."""
     hourly = hourly_counts(latest_posts(spark, folder))
-    total = F.sum("count").over(Window.partitionBy("hour"))
-    return hourly.withColumn("share", F.col("count") / total)
+    totals = hourly.groupBy("hour").agg(F.sum("count").alias("total"))
+    return hourly.join(totals, "hour").withColumn("share", F.col("count") / F.col("total")).select(*hourly.columns, "share")
 
 
 def forecast_tag_counts(

@@ -33,36 +33,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tagpulse/{job}/{uuid.uuid4().hex}"
 
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for Pandas-backed operators).
-
-    Zips the package once per application into the shared work folder and
-    adds it with ``addPyFile``, as ``--py-files`` would at submit time.
-    """
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target = f"{checkpoint_root(spark)}/tagpulse/code/{uuid.uuid4().hex}"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "tagpulse.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for base, _, files in os.walk(pkg):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
-
-
 def materialize(df):
     """Checkpoint ``df`` to the shared folder, computing it once.
 

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tagpulse.operators.compaction import WRITE_ORDER, latest_writes, latest_writes_between
+from tagpulse.operators.compaction import WRITE_ORDER, latest_fields, latest_tags, latest_writes, latest_writes_between
 from tagpulse.operators.counting import count_tags
 from tagpulse.sources.tables import read_master
 from tagpulse.schemas import MASTER, MASTER_FIELDS
@@ -91,3 +91,16 @@ def test_day_partitions_are_pruned(spark, tmp_path):
     plain = compute_batch_view(master, 1772323200000, 3 * 3_600_000)
     assert pruned.collect() == plain.collect() == [("tag", 3)]
     assert "PartitionFilters: [isnotnull(created_day" in _plan(master.filter(F.col("created_day").between(utc_day(F.lit(1)), utc_day(F.lit(2)))))
+
+
+def test_narrow_results_equal_whole_writes_and_read_less(spark, data_dir):
+    master = read_master(spark, f"{data_dir}/odd")
+    tied = master.limit(20).withColumn("created_date", F.col("created_date") + 5).withColumn("content", F.lit("zzz"))
+    both = master.unionByName(tied)
+    columns = ["tweet_id", "hashtag", "created_date"]
+    whole = latest_writes(both).select(*columns)
+    assert sorted(map(str, latest_fields(both, "created_date").select(*columns).collect())) == sorted(map(str, whole.collect()))
+    assert sorted(map(str, latest_tags(both).collect())) == sorted(map(str, whole.select("tweet_id", "hashtag").collect()))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        latest_tags(master).explain("formatted")
+    assert "ReadSchema: struct<tweet_id:bigint,hashtag:string,seq:bigint>" in plan.getvalue()

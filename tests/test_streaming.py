@@ -10,7 +10,7 @@ from tagpulse.schemas import TOPIC, VIEW
 from tagpulse.sources.streams import file_stream
 from tagpulse.sources.tables import read_topic
 from tagpulse.sources.views import SnapshotLog
-from tagpulse.streaming.extra import burst_alerts, start_first_delivery_view, start_trailing_counts, start_user_bursts
+from tagpulse.streaming.extra import burst_alerts, first_delivery_counts, start_first_delivery_view, start_trailing_counts, start_user_bursts
 from tagpulse.streaming.runner import run_to_end
 from tagpulse.streaming.speed import start_speed_view
 from tagpulse.streaming.topic import start_archive
@@ -50,10 +50,10 @@ def test_first_delivery_view_ignores_redeliveries(spark, data_dir, tmp_path):
     topic, cut = _cut_topic(spark, data_dir, 4)
     _land(cut, src, [4, 2, 3, 1])
     log = SnapshotLog(spark, str(tmp_path / "dedup"))
-    run_to_end(start_first_delivery_view(file_stream(spark, src, TOPIC, max_files=1), log, str(tmp_path / "ck"), None))
+    run_to_end(start_first_delivery_view(file_stream(spark, src, TOPIC, max_files=1), log, str(tmp_path / "ck")))
     decoded = decode_topic(topic).filter(F.col("tweet_id").isNotNull())
     firsts = decoded.groupBy("tweet_id").agg(F.min(F.struct("seq", "partition", "offset", "hashtag")).alias("f")).select("f.hashtag")
-    assert _as_dict(log.read_latest(VIEW)) == _as_dict(count_tags(firsts))
+    assert _as_dict(first_delivery_counts(log, None)) == _as_dict(count_tags(firsts))
 
 
 def test_trailing_stream_equals_batch(spark, data_dir, tmp_path):
@@ -90,3 +90,16 @@ def test_burst_alerts_do_not_depend_on_how_the_stream_is_cut(spark, data_dir, tm
             run_to_end(start_user_bursts(file_stream(spark, out, TOPIC, max_files=files), log, str(tmp_path / f"{name}-ck"), threshold=3))
         results.append(sorted(map(tuple, burst_alerts(log).collect())))
     assert results[0] == results[1] and results[0]
+
+
+def test_first_deliveries_of_collected_posts_have_no_position(spark, data_dir, tmp_path):
+    src = str(tmp_path / "topic")
+    topic, cut = _cut_topic(spark, data_dir, 2)
+    bare = cut.withColumns({c: F.lit(None).cast(topic.schema[c].dataType) for c in ("partition", "offset")})
+    log = SnapshotLog(spark, str(tmp_path / "log"))
+    for step in (1, 2):  # the second run restarts from the checkpoint
+        _land(bare, src, [step])
+        run_to_end(start_first_delivery_view(file_stream(spark, src, TOPIC), log, str(tmp_path / "ck")))
+    posts = decode_topic(topic, keep=()).filter(F.col("tweet_id").isNotNull())
+    firsts = posts.groupBy("tweet_id").agg(F.min(F.struct("seq", "created_date", "hashtag")).alias("f")).select("f.hashtag")
+    assert _as_dict(first_delivery_counts(log, None)) == _as_dict(count_tags(firsts))

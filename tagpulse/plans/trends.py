@@ -7,8 +7,6 @@ over one horizon read only that horizon's rows whole (see
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

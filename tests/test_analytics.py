@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.operators.counting import global_rank, rank_tags, top_k_tags
+from tagpulse.operators.counting import rank_tags, top_k_tags
 from tagpulse.operators.components import connected_components
 from tagpulse.plans.graph import cooccurrence, pagerank
 from tagpulse.plans.models import guess_languages, tag_topics

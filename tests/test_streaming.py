@@ -10,7 +10,7 @@ from tagpulse.schemas import TOPIC, VIEW
 from tagpulse.sources.streams import file_stream
 from tagpulse.sources.tables import read_topic
 from tagpulse.sources.views import SnapshotLog
-from tagpulse.streaming.extra import burst_alerts, first_delivery_counts, start_first_delivery_view, start_trailing_counts, start_user_bursts
+from tagpulse.streaming.extra import burst_alerts, first_delivery_counts, start_first_delivery_view, start_trailing_counts, start_user_bursts, trailing_window_counts
 from tagpulse.streaming.runner import run_to_end
 from tagpulse.streaming.speed import start_speed_view
 from tagpulse.streaming.topic import start_archive
@@ -61,8 +61,8 @@ def test_trailing_stream_equals_batch(spark, data_dir, tmp_path):
     topic, cut = _cut_topic(spark, data_dir, 3)
     _land(cut, src, [1, 2, 3])
     log = SnapshotLog(spark, str(tmp_path / "trail"))
-    run_to_end(start_trailing_counts(file_stream(spark, src, TOPIC, max_files=1), log, str(tmp_path / "ck"), 10800000, 1800000))
-    got = {(r.window_end, r.hashtag): r["count"] for r in spark.read.parquet(log.latest()).collect()}
+    run_to_end(start_trailing_counts(file_stream(spark, src, TOPIC, max_files=1), log, str(tmp_path / "ck"), 1800000))
+    got = {(r.window_end, r.hashtag): r["count"] for r in trailing_window_counts(log, 10800000, 1800000).collect()}
     want = {(r.window_end, r.hashtag): r["count"] for r in trailing_counts(decode_topic(topic, keep=()), 10800000, 1800000).collect()}
     assert got == want
 

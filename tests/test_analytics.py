@@ -6,13 +6,24 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagpulse.operators.counting import rank_tags, top_k_tags
+from tagpulse.functions.tags import explode_tags
+from tagpulse.functions.timecols import utc_day
+from tagpulse.operators.compaction import latest_writes
 from tagpulse.operators.components import connected_components
+from tagpulse.operators.counting import rank_tags, top_k_tags
 from tagpulse.plans.graph import cooccurrence, pagerank
 from tagpulse.plans.models import guess_languages, tag_topics
-from tagpulse.plans.sketches import approx_distinct_authors_per_tag, approx_ingest_lag_quantiles, approx_top_tags, sample_posts
-from tagpulse.plans.trends import forecast_tag_counts, tag_counts_all_time
+from tagpulse.plans.sketches import (
+    approx_distinct_authors_per_tag,
+    approx_distinct_tags_per_day,
+    approx_ingest_lag_quantiles,
+    approx_top_tags,
+    sample_posts,
+)
+from tagpulse.plans.trends import forecast_tag_counts, ranking_diff, tag_counts_all_time
+from tagpulse.plans.serving import compute_batch_view
 from tagpulse.schemas import MASTER, STATUS
+from tagpulse.sources.tables import read_master
 
 
 def test_global_rank_matches_sorted_order(spark):
@@ -156,3 +167,22 @@ def test_topics_separate_vocabularies(spark):
         rows.append((i, 1, None, None, " ".join(rnd.choice(words) for _ in range(20)), tag, i, i, None))
     topics = {r.hashtag: r.topic for r in tag_topics(spark.createDataFrame(rows, MASTER), k=2, max_iter=40).collect()}
     assert topics["compute"] != topics["music"]
+
+
+def test_ranking_diff_compares_the_two_batch_views(spark, data_dir):
+    folder, tick, step, k = f"{data_dir}/odd", 1772323200000, 1_800_000, 20
+    master = read_master(spark, folder)
+    views = [{r.hashtag: r["count"] for r in compute_batch_view(master, t).collect()} for t in (tick - step, tick)]
+    ranks = [{tag: i + 1 for i, tag in enumerate(sorted(v, key=lambda t: (-v[t], t))[:k])} for v in views]
+    expected = {t: (ranks[0].get(t), ranks[1].get(t), views[0].get(t, 0), views[1].get(t, 0)) for t in ranks[0].keys() | ranks[1].keys()}
+    rows = ranking_diff(spark, folder, k=k).collect()
+    assert {r.hashtag: (r.rank_before, r.rank_after, r.count_before, r.count_after) for r in rows} == expected
+
+
+def test_distinct_tags_per_day_are_near_the_exact_number(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    posts = latest_writes(read_master(spark, folder)).withColumn("day", utc_day(F.col("created_date")))
+    exact = explode_tags(posts, keep=("day",), out="hashtag").groupBy("day").agg(F.count_distinct("hashtag").alias("n"))
+    expected = {r.day: r.n for r in exact.collect()}
+    found = {r.day: r.tags_estimate for r in approx_distinct_tags_per_day(spark, folder).collect()}
+    assert found.keys() == expected.keys() and all(abs(found[d] - n) <= max(2, 0.1 * n) for d, n in expected.items())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tagpulse.llm.texts import map_texts, numbered, restored, text_column
 
 UNDETERMINED = "und"
-LONGEST_WORD = 64  # letters; longer runs are scored in stretches of this many
+LONGEST_WORD = 32  # letters; longer runs are scored in stretches, whose probability stays above the smallest double
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 4_000  # in one lattice
 LETTERS = regex.compile(r"\p{L}+")

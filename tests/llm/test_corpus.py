@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -100,12 +101,20 @@ def test_language_is_learned_and_texts_without_letters_are_undetermined(spark):
     assert language.drop_unidentified(_docs(spark, texts), path).count() == 4
 
 
+def test_long_runs_of_unknown_letters_neither_spoil_the_model_nor_the_score():
+    pieces = ["▁the", "▁der", "t", "h", "e"]
+    strange = language.split_words("ሀ" * 200)
+    words = ["the", "der", *dict.fromkeys(strange)]
+    counts = np.array([[9.0, 0.0], [0.0, 9.0], *([1.0, 1.0] for _ in words[2:])])
+    model = language.LanguageModel(["en", "de"], pieces, language.fit_pieces(pieces, words, counts))
+    languages, scores = model.predict(["the the", "der", "ሀ" * 200, "the " + "ሀ" * 200])
+    assert languages[:2] == ["en", "de"] and languages[3] == "en" and all(0 <= s <= 1 for s in scores)
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = ["▁a", "a", "b", "ab", "▁ab", "▁"]
     p = [[0.1], [0.2], [0.3], [0.15], [0.05], [0.2], [0.0]]
     lattice = language.Lattice(language.piece_matcher(pieces), ["ab", "b"])
-    import numpy as np
-
     alpha = lattice.forward(np.array(p))[lattice.last][:, 0]
     assert alpha[0] == pytest.approx(0.2 * 0.2 * 0.3 + 0.2 * 0.15 + 0.1 * 0.3 + 0.05) and alpha[1] == pytest.approx(0.2 * 0.3)
 

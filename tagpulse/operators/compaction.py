@@ -24,14 +24,14 @@ def _write_key() -> Column:
     return F.struct(*[F.col(c) for c in WRITE_ORDER])
 
 
-def latest_writes(master: DataFrame) -> DataFrame:
-    """One row per tweet_id: its latest write (the whole row of that write).
+def latest_writes(master: DataFrame, key: tuple[str, ...] = ("tweet_id",)) -> DataFrame:
+    """One row per tweet_id, or per ``key`` columns, tweet_id included: its latest write (the whole row of that write).
 
     ``max`` over a struct is a partial + final aggregate: repeated writes
     collapse map-side before the shuffle on tweet_id, and the sort-based
     aggregate spills instead of holding groups in memory.
     """
-    best = master.groupBy("tweet_id").agg(F.max(_write_key()).alias("w"))
+    best = master.groupBy(*key).agg(F.max(_write_key()).alias("w"))
     return best.select(
         "tweet_id", *[F.col("w").getField(c).alias(c) for c in MASTER_FIELDS if c != "tweet_id"]
     )
@@ -47,8 +47,11 @@ def latest_tags(master: DataFrame) -> DataFrame:
     return best.select("tweet_id", F.col("w.hashtag").alias("hashtag"))
 
 
-def latest_fields(master: DataFrame, *fields: str) -> DataFrame:
-    """``tweet_id, hashtag`` and ``fields`` of each post's latest write, without reading the other columns.
+def latest_fields(master: DataFrame, *fields: str, key: tuple[str, ...] = ("tweet_id",)) -> DataFrame:
+    """``key``, ``hashtag`` and ``fields`` of each post's latest write, without reading the other columns.
+
+    With the key ``tweet_id, seq`` (neither null), the winner of each publish
+    time is kept, so that a post's history can be followed.
 
     Writes that tie on seq and hashtag but differ in ``fields`` are rare; only
     the posts that have some are settled by the full order of writes.  Stores
@@ -56,17 +59,17 @@ def latest_fields(master: DataFrame, *fields: str) -> DataFrame:
     """
     mark = F.shiftright(F.xxhash64(*(x for f in fields for x in (F.col(f).isNull(), F.col(f)))), 1)
     marked = master.select("tweet_id", "seq", "hashtag", *fields, mark.alias("_mark"))
-    best = materialize(marked.groupBy("tweet_id").agg(
+    best = materialize(marked.groupBy(*key).agg(
         F.max(F.struct("seq", "hashtag", "_mark", *fields)).alias("w"),
         F.max(F.struct("seq", "hashtag", (-F.col("_mark")).alias("_mark"))).alias("other"),
     ))
-    columns = ["tweet_id", "hashtag", *fields]
+    columns = [*key, "hashtag", *fields]
     clear = F.col("w._mark") == -F.col("other._mark")
-    settled = best.filter(clear).select("tweet_id", "w.hashtag", *(f"w.{f}" for f in fields))
-    unclear = best.filter(~clear).select("tweet_id")
+    settled = best.filter(clear).select(*key, "w.hashtag", *(f"w.{f}" for f in fields))
+    unclear = best.filter(~clear).select(*key)
     if unclear.isEmpty():
         return settled
-    return settled.unionByName(latest_writes(master.join(unclear, "tweet_id", "left_semi")).select(*columns))
+    return settled.unionByName(latest_writes(master.join(unclear, list(key), "left_semi"), key).select(*columns))
 
 
 def latest_writes_between(

@@ -7,7 +7,7 @@ over one horizon read only that horizon's rows whole (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.config import DEFAULT_HORIZON, DEFAULT_INTERVAL, DEFAULT_TICK_MS, to_millis
@@ -72,6 +72,22 @@ def tag_rank_history(spark: SparkSession, folder: str, k: int = 20, horizon=DEFA
     return top.select("window_end", F.col("rank").cast("int"), "hashtag", "count")
 
 
+def trend_episodes(spark: SparkSession, folder: str, k: int = 20, horizon=DEFAULT_HORIZON, interval=DEFAULT_INTERVAL) -> DataFrame:
+    """When each tag trended: its unbroken runs of ticks in the top k, with best rank and greatest count.
+
+    Within a run, a tick's number minus its position among the tag's ticks
+    stays the same, which names the run.
+    """
+    ranked = tag_rank_history(spark, folder, k, horizon, interval)
+    position = F.row_number().over(Window.partitionBy("hashtag").orderBy("window_end"))
+    run = F.unix_millis("window_end") - position * F.lit(to_millis(interval))
+    runs = ranked.withColumn("run", run).groupBy("hashtag", "run").agg(
+        F.min("window_end").alias("start_tick"), F.max("window_end").alias("end_tick"), F.count("*").alias("ticks"),
+        F.min("rank").alias("best_rank"), F.max("count").alias("peak_count"),
+    )
+    return runs.drop("run")
+
+
 def rising_tags(spark: SparkSession, folder: str, as_of: int = DEFAULT_TICK_MS, horizon=DEFAULT_HORIZON) -> DataFrame:
     """Each tag's count in the horizon before ``as_of`` against the horizon before that."""
     h = to_millis(horizon)

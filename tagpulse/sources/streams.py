@@ -39,6 +39,27 @@ def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return spark.readStream.format("kafka").options(**options).load()
 
 
+def _with_offsets(records: DataFrame) -> DataFrame:
+    """Topic records from published files, each with an offset that grows within its partition.
+
+    A micro-batch writes one file a partition, with one publish time.  The
+    offset counts milliseconds since 2020, with room for four million rows in each.
+    """
+    millis = F.unix_millis("timestamp") - F.lit(1_577_836_800_000)
+    offset = F.shiftleft(millis, 22) + F.col("_metadata.row_index")
+    return records.withColumn("offset", offset).select(*schemas.TOPIC.names)
+
+
+def published_topic(spark: SparkSession, path: str) -> DataFrame:
+    """All records of a file-backed topic that the collector wrote."""
+    return _with_offsets(spark.read.schema(schemas.TOPIC).parquet(path))
+
+
+def published_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A file-backed topic that the collector writes, as a stream from its earliest record."""
+    return _with_offsets(file_stream(spark, path, schemas.TOPIC, max_files=max_files))
+
+
 def topic_stream(
     spark: SparkSession,
     folder: str | None = None,

@@ -30,7 +30,12 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def read_master(spark: SparkSession, folder: str) -> DataFrame:
     """The master archive: every write of every post."""
-    return read_parquet(spark, table_path(folder, "master_posts"), schemas.MASTER)
+    return load_master(spark, table_path(folder, "master_posts"))
+
+
+def load_master(spark: SparkSession, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """A master archive kept at ``path`` in any format that Spark has a source for."""
+    return spark.read.schema(schemas.MASTER).format(fmt).options(**(options or {})).load(path)
 
 
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:

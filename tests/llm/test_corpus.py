@@ -127,6 +127,15 @@ def test_recurring_templates_go_from_all_but_the_first_document(spark):
     assert all(clean[i] == f"{_prose(i, 12)}\nok" for i in (1, 2, 3))
 
 
+def test_long_lines_recur_from_two_documents_and_unspaced_scripts_count_by_letters(spark):
+    long = _prose(7, 60).split()
+    near = " ".join([*long[:-1], "changed"])
+    three = ["未经许可不得转载本网站的任何内容", "สงวนลิขสิทธิ์ตามกฎหมายห้ามคัดลอก", "首页"]
+    texts = ["\n".join([" ".join(long), "See you soon", *three]), "\n".join([near, "See you soon", *three]), "\n".join(["own words", *three])]
+    clean = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(_docs(spark, texts)).collect()}
+    assert clean == {0: texts[0], 1: "See you soon\n首页", 2: "own words\n首页"}
+
+
 def test_base_spans_equal_plain_patterns_and_secrets_are_added(spark):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

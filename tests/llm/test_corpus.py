@@ -160,6 +160,25 @@ def test_base_spans_equal_plain_patterns_and_secrets_are_added(spark):
         assert [s.type for s in row.added] == (["secret"] if row.doc_id == 7 else [])
 
 
+def test_candidates_are_found_whole_in_running_prose(spark):
+    # Made-up numbers and a made-up secret; the account numbers are the well-known examples of their format.
+    secret = "token=" + "aB3." * 120
+    cases = [
+        ("number", "Call 212-555-0147 today", "212-555-0147"), ("number", "Ring (212) 555-0147. 3 of us are here", "(212) 555-0147"),
+        ("number", "au 01.23.45.67.89 .", "01.23.45.67.89"), ("account", "an DE89370400440532013000 zahlen", "DE89370400440532013000"),
+        ("account", "IBAN DE89 3704 0044 0532 0130 00, danke", "DE89 3704 0044 0532 0130 00"),
+        ("account", "to GB82 WEST 1234 5698 7654 32 by May", "GB82 WEST 1234 5698 7654 32"),
+        ("account", "sur FR1420041010050500013M02606.", "FR1420041010050500013M02606"),
+        ("account", "BE68 5390 0754 7034 BIC follows", "BE68 5390 0754 7034"),
+        ("address", "write to anna.b (at) mail dot example now", "anna.b (at) mail dot example"), ("secret", f"set {secret} here", secret),
+    ]
+    rows = spark.createDataFrame([(i, t) for i, (_, t, _) in enumerate(cases)], "i int, text string")
+    found = rows.select("i", *(personal_data._propose(F.col("text"), kind).alias(kind) for kind in personal_data.CANDIDATES))
+    for row in found.collect():
+        kind, text, value = cases[row.i]
+        assert [(s.start, s.end, s.value) for s in row[kind]] == [(text.index(value), text.index(value) + len(value), value)]
+
+
 def test_quality_measures_and_fences(spark):
     texts = [_prose(i, 40) for i in range(60)] + [None, "a b", " ".join(["same words again"] * 30), " ".join(w + "###" for w in _prose(99, 40).split())]
     rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(_docs(spark, texts), ["doc_id"], min_group=10).collect()}

@@ -179,6 +179,19 @@ def test_candidates_are_found_whole_in_running_prose(spark):
         assert [(s.start, s.end, s.value) for s in row[kind]] == [(text.index(value), text.index(value) + len(value), value)]
 
 
+def test_open_candidates_are_judged_by_what_settled_ones_teach(spark):
+    # Made-up phone numbers, mail addresses, dates and versions.
+    rng = random.Random(5)
+    digits = lambda n: "".join(rng.choices("23456789", k=n))
+    texts = []
+    for i in range(150):
+        texts += [f"Call +1 ({digits(3)}) {digits(3)}-{digits(4)} now", f"mail name{i}@host{i}.example now"]
+        texts += [f"on 20{i % 90 + 10}-0{i % 9 + 1}-1{i % 10} it was", f"version {i}.0.{digits(5)}.{digits(4)} is out"]
+    open_ones = ["Call (212) 555-0147 today", "write to anna.bell (at) mail dot example now"]
+    found = personal_data.find_personal_data(_docs(spark, [*open_ones, *texts]), ["doc_id"]).filter("size(added) > 0").collect()
+    assert {r.doc_id: [s.value for s in r.added] for r in found} == {0: ["(212) 555-0147"], 1: ["anna.bell (at) mail dot example"]}
+
+
 def test_quality_measures_and_fences(spark):
     texts = [_prose(i, 40) for i in range(60)] + [None, "a b", " ".join(["same words again"] * 30), " ".join(w + "###" for w in _prose(99, 40).split())]
     rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(_docs(spark, texts), ["doc_id"], min_group=10).collect()}

@@ -25,7 +25,7 @@ def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataF
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the words and items they share verbatim with the benchmark (10-word windows)."""
     found = suffix_match.match_benchmark(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), ["doc_id"])
-    items = F.array_sort(F.array_distinct("matches.item_id"))
+    items = F.array_sort(F.array_distinct(F.array_compact("matches.item_id")))
     longest = F.coalesce(F.array_max("matches.length"), F.lit(0).cast("long"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),

@@ -33,7 +33,7 @@ def words_of(text: str) -> list[bytes]:
 class BenchmarkBlock:
     """The suffixes of some benchmark items, ready to be searched for in any shard."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
         self.window = window
         self.ids: dict[bytes, int] = {}
         windows: dict[bytes, list[tuple[int, int]]] = {}
@@ -93,7 +93,7 @@ def benchmark_blocks(items: DataFrame, window: int, block_words: int = BLOCK_WOR
     block, size = [], 0
     for row in items.select(F.col("item_id").cast("string").alias("item_id"), "text").toLocalIterator():
         words = words_of(row.text or "")
-        if words and row.item_id is not None:
+        if words:
             block.append((row.item_id, words))
             size += len(words)
         if size >= block_words:
@@ -142,7 +142,8 @@ def match_benchmark(
 
     ``benchmark`` has ``item_id, text``.  Returns the ``keep`` columns of
     ``docs`` with ``n_words``, ``n_hit`` (words inside a match) and ``matches``
-    (start, length, item_id, item_start, in words).  A match has at least
+    (start, length, item_id, item_start, in words).  Items without an id are
+    searched for too; their matches have a null item_id.  A match has at least
     ``window`` words, or all words of a shorter item.  Null and empty texts have
     no words.  A benchmark beyond ``block_words`` words is searched for in
     blocks, one pass over the documents each.

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tagpulse.llm import bpe, language, licence_scan, line_templates, maxent, page_templates, personal_data, quality_rules, simhash, suffix_match
+from tagpulse.llm import bpe, language, licence_scan, line_templates, maxent, page_templates, personal_data, quality_rules, queries, simhash, suffix_match
 
 DOCS = "doc_id long, text string, lang string, source string, row string"
 
@@ -88,6 +88,17 @@ def test_benchmark_matches_equal_a_plain_search_and_blocks_change_nothing(spark)
     assert longest.length == 14 and longest.item_id == "0"
 
 
+def test_benchmark_items_without_an_id_are_searched_for_but_not_listed(spark, tmp_path):
+    items = [_prose(50, 14), _prose(51, 14)]
+    docs = _docs(spark, [items[0], f"{items[0]} and {items[1]}", _prose(52, 30)])
+    bench = spark.createDataFrame([(None, items[0]), (5, items[1])], "item_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    bench.write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {r.doc_id: (r.n_hit, r.n_items, r.contaminated) for r in queries.benchmark_leaks(spark, str(tmp_path)).collect()}
+    assert found == {0: (14, 0, True), 1: (28, 1, True), 2: (0, 0, False)}
+    assert [r.doc_id for r in suffix_match.drop_contaminated(docs, bench).collect()] == [2]
+
+
 def test_language_is_learned_and_texts_without_letters_are_undetermined(spark):
     words = {"en": "the and with house from water there", "de": "der und mit haus von wasser nicht", "fr": "le et avec maison dans eau pas"}
     rng = random.Random(5)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.llm import bpe, language, line_templates, maxent, page_templates, personal_data, quality_rules, simhash, suffix_match
 from tagpulse.llm.texts import held_out
+from tagpulse.llm.token_counts import count_tokens
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -51,6 +52,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it has more tokens than ``limit``."""
+    return count_tokens(_read(spark, folder, "documents")).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document (3-word shingles, 2 differing bits)."""
     groups = simhash.near_duplicates(_read(spark, folder, "documents"), shingle_words=3, max_bits=2)

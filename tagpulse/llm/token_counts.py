@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tagpulse.llm.bpe import tokenizer_file
 from tagpulse.llm.texts import map_texts
 
-PIECE_CHARS = 1 << 15
+PIECE_CHARS = 1 << 11
 BATCH_BYTES = 1 << 18
 
 # Word-end BPE drops white space and takes every digit as a word, so a text may be cut before

@@ -1,5 +1,6 @@
 """Collector filters, flattening, encoding and decoding of topic messages."""
 
+import random
 import json
 from datetime import datetime, timezone
 
@@ -87,3 +88,15 @@ def test_quarantine_reasons(spark):
     topic = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
     got = [(r.offset, r.reason) for r in quarantine_rows(topic).orderBy("offset").collect()]
     assert got == [(0, "unparsable"), (1, "no_tweet_id"), (3, "unparsable")]
+
+
+def test_a_thousand_phrases_match_like_a_plain_search(spark):
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(60)]
+    phrases = [(i, rng.sample(vocabulary, rng.randrange(4))) for i in range(1000)]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(15))) for _ in range(50)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", F.sort_array(matched_phrase_ids(text_words(F.col("text")), phrases)).alias("ids")
+    )
+    for text, ids in rows.collect():
+        assert ids == [i for i, words in phrases if words and set(words) <= set(text.split())]

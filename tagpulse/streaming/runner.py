@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -26,8 +25,3 @@ def run_to_end(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
-
-
-def snapshot_writer(stream: DataFrame, write_snapshot) -> DataStreamWriter:
-    """Complete-mode output handed to ``write_snapshot(df, batch_id)`` after every micro-batch."""
-    return stream.writeStream.outputMode("complete").foreachBatch(write_snapshot)

@@ -9,8 +9,8 @@ from tagpulse.plans.trends import trailing_counts
 from tagpulse.schemas import TOPIC, VIEW
 from tagpulse.sources.streams import file_stream
 from tagpulse.sources.tables import read_topic
-from tagpulse.sources.views import SnapshotLog
-from tagpulse.streaming.extra import burst_alerts, first_delivery_counts, start_first_delivery_view, start_trailing_counts, start_user_bursts, trailing_window_counts
+from tagpulse.sources.parts import ChangeLog
+from tagpulse.streaming.extra import ALERT, FIRST_DELIVERY, SLOT_COUNT, first_delivery_counts, start_first_delivery_view, start_trailing_counts, start_user_bursts, trailing_window_counts
 from tagpulse.streaming.runner import run_to_end
 from tagpulse.streaming.speed import start_speed_view
 from tagpulse.streaming.topic import start_archive
@@ -34,22 +34,22 @@ def _as_dict(df, key="hashtag"):
 
 def test_speed_view_restart_matches_batch(spark, data_dir, tmp_path):
     src, ck = str(tmp_path / "topic"), str(tmp_path / "ck")
-    log = SnapshotLog(spark, str(tmp_path / "speed"))
+    log = ChangeLog(spark, str(tmp_path / "speed"), VIEW, ("hashtag",))
     topic, cut = _cut_topic(spark, data_dir, 5)
     _land(cut, src, [1, 2])
     run_to_end(start_speed_view(file_stream(spark, src, TOPIC, max_files=1), log, ck, as_of=1772323200000))
     _land(cut, src, [3, 4, 5])
     run_to_end(start_speed_view(file_stream(spark, src, TOPIC, max_files=1), log, ck, as_of=1772323200000))
     want = count_tags(decode_topic(topic, keep=()).filter(F.col("created_date") > 1772323200000))
-    assert _as_dict(log.read_latest(VIEW)) == _as_dict(want)
-    assert len(log.committed()) == 5
+    assert _as_dict(log.read()) == _as_dict(want)
+    assert log.parts.current()[0] == 4
 
 
 def test_first_delivery_view_ignores_redeliveries(spark, data_dir, tmp_path):
     src = str(tmp_path / "topic")
     topic, cut = _cut_topic(spark, data_dir, 4)
     _land(cut, src, [4, 2, 3, 1])
-    log = SnapshotLog(spark, str(tmp_path / "dedup"))
+    log = ChangeLog(spark, str(tmp_path / "dedup"), FIRST_DELIVERY, ("tweet_id",))
     run_to_end(start_first_delivery_view(file_stream(spark, src, TOPIC, max_files=1), log, str(tmp_path / "ck")))
     decoded = decode_topic(topic).filter(F.col("tweet_id").isNotNull())
     firsts = decoded.groupBy("tweet_id").agg(F.min(F.struct("seq", "partition", "offset", "hashtag")).alias("f")).select("f.hashtag")
@@ -60,7 +60,7 @@ def test_trailing_stream_equals_batch(spark, data_dir, tmp_path):
     src = str(tmp_path / "topic")
     topic, cut = _cut_topic(spark, data_dir, 3)
     _land(cut, src, [1, 2, 3])
-    log = SnapshotLog(spark, str(tmp_path / "trail"))
+    log = ChangeLog(spark, str(tmp_path / "trail"), SLOT_COUNT, ("slot_end", "hashtag"))
     run_to_end(start_trailing_counts(file_stream(spark, src, TOPIC, max_files=1), log, str(tmp_path / "ck"), 1800000))
     got = {(r.window_end, r.hashtag): r["count"] for r in trailing_window_counts(log, 10800000, 1800000).collect()}
     want = {(r.window_end, r.hashtag): r["count"] for r in trailing_counts(decode_topic(topic, keep=()), 10800000, 1800000).collect()}
@@ -83,12 +83,16 @@ def test_burst_alerts_do_not_depend_on_how_the_stream_is_cut(spark, data_dir, tm
     _, cut = _cut_topic(spark, data_dir, 4)
     results = []
     for name, steps in (("one", [(1, 2, 3, 4)]), ("four", [(1, 2), (3, 4)])):
-        out, log = str(tmp_path / name), SnapshotLog(spark, str(tmp_path / f"{name}-log"))
+        out = str(tmp_path / name)
+        log, alerts = (ChangeLog(spark, str(tmp_path / f"{name}-{kind}"), ALERT, ("user_id", "window_start")) for kind in ("log", "alerts"))
         for slices in steps:  # the second step restarts the query
             _land(cut, out, slices)
             files = None if name == "one" else 1
-            run_to_end(start_user_bursts(file_stream(spark, out, TOPIC, max_files=files), log, str(tmp_path / f"{name}-ck"), threshold=3))
-        results.append(sorted(map(tuple, burst_alerts(log).collect())))
+            run_to_end(start_user_bursts(file_stream(spark, out, TOPIC, max_files=files), log, alerts, str(tmp_path / f"{name}-ck"), threshold=3))
+        results.append(sorted(map(tuple, log.read().collect())))
+        paths = [p for p in alerts.parts.current()[1].values()]
+        sent = [tuple(r)[:2] for r in spark.read.parquet(*paths).select("user_id", "window_start").collect()]
+        assert sorted(sent) == [r[:2] for r in results[-1]]  # each alert once
     assert results[0] == results[1] and results[0]
 
 
@@ -96,10 +100,24 @@ def test_first_deliveries_of_collected_posts_have_no_position(spark, data_dir, t
     src = str(tmp_path / "topic")
     topic, cut = _cut_topic(spark, data_dir, 2)
     bare = cut.withColumns({c: F.lit(None).cast(topic.schema[c].dataType) for c in ("partition", "offset")})
-    log = SnapshotLog(spark, str(tmp_path / "log"))
+    log = ChangeLog(spark, str(tmp_path / "log"), FIRST_DELIVERY, ("tweet_id",), fold_every=1)
     for step in (1, 2):  # the second run restarts from the checkpoint
         _land(bare, src, [step])
         run_to_end(start_first_delivery_view(file_stream(spark, src, TOPIC), log, str(tmp_path / "ck")))
     posts = decode_topic(topic, keep=()).filter(F.col("tweet_id").isNotNull())
     firsts = posts.groupBy("tweet_id").agg(F.min(F.struct("seq", "created_date", "hashtag")).alias("f")).select("f.hashtag")
     assert _as_dict(first_delivery_counts(log, None)) == _as_dict(count_tags(firsts))
+
+
+def test_change_logs_keep_the_newest_rows_in_few_files(spark, tmp_path):
+    root = tmp_path / "log"
+    expected, files = {}, []
+    for first, last in ((0, 30), (29, 36)):  # the second run goes on after a restart, and replays a micro-batch
+        log = ChangeLog(spark, str(root), VIEW, ("hashtag",), fold_every=4)
+        for n in range(first, last):
+            rows = {f"t{(n * k) % 7}": n for k in range(3)}
+            log.write(spark.createDataFrame(list(rows.items()), VIEW).coalesce(1), n)
+            expected |= rows
+            files.append(len(list(root.rglob("*.parquet"))))
+        assert _as_dict(log.read()) == expected
+    assert max(files[15:30]) <= max(files[:15]) and len(list((root / "_versions").iterdir())) <= 4

@@ -77,12 +77,11 @@ def test_refreshing_a_tick_again_gives_the_same_ranking(spark, data_dir, tmp_pat
     assert seen[0] == seen[1] and seen[0]
 
 
-def test_a_committed_snapshot_is_never_rewritten(spark, tmp_path):
+def test_a_replayed_micro_batch_changes_nothing(spark, tmp_path):
     log = ViewStore(spark, str(tmp_path / "store")).new_speed_log(1)
-    log.write(_view(spark, [("x", 1)]), 0)
-    path = log.latest()
-    log.write(_view(spark, [("x", 9)]), 0)
-    assert log.latest() == path and log.read_latest(VIEW).first()["count"] == 1
+    for count in (1, 9):
+        log.write(_view(spark, [("x", count)]), 0)
+    assert [tuple(r) for r in log.read().collect()] == [("x", 1)]
 
 
 def test_live_refresh_counts_records_that_land_during_and_after_the_handover(spark, data_dir, tmp_path):

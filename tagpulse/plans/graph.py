@@ -9,7 +9,7 @@ executor costs at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.tags import tag_set
@@ -57,6 +57,40 @@ def tag_clusters(spark: SparkSession, folder: str, min_posts: int = 2) -> DataFr
     return labels.join(sizes, "component").select(F.col("node").alias("hashtag"), F.col("component").alias("cluster"), "size")
 
 
+def core_numbers(edges: DataFrame, k: int) -> DataFrame:
+    """``node, core`` for the nodes of the k-core of ``edges`` (two columns, each edge once).
+
+    A node's core number is the greatest j for which at least j neighbours have
+    core numbers of j or more.  Starting from degrees, each round lowers a node to what
+    its neighbours allow, and drops it below ``k``, until nothing changes.
+    """
+    a, b = edges.columns[:2]
+    arcs = materialize(edges.select(F.col(a).alias("node"), F.col(b).alias("other")).unionByName(edges.select(F.col(b).alias("node"), F.col(a).alias("other"))))
+    cores = arcs.groupBy("node").agg(F.count("*").cast("int").alias("core"))
+    downwards = Window.partitionBy("node").orderBy(F.desc("level"))
+    while True:
+        kept = materialize(cores.filter(F.col("core") >= k))
+        near = kept.select(F.col("node").alias("other"), F.col("core").alias("other_core"))
+        levels = arcs.join(kept, "node").join(near, "other").groupBy("node", "core", F.least("core", "other_core").alias("level")).agg(F.count("*").alias("n"))
+        reached = levels.withColumn("reach", F.least("level", F.sum("n").over(downwards)))
+        cores = materialize(reached.groupBy("node", F.col("core").alias("was")).agg(F.max("reach").cast("int").alias("core")))
+        if cores.count() == kept.count() and cores.filter("core < was").isEmpty():
+            return cores.select("node", "core")
+        cores = cores.select("node", "core")
+
+
+def dense_tag_groups(spark: SparkSession, folder: str, min_posts: int = 2, k: int = 3) -> DataFrame:
+    """Tags in the k-core of the co-occurrence graph, with core number and the connected group each belongs to."""
+    edges = materialize(tag_cooccurrence(spark, folder, min_posts).select("tag_a", "tag_b"))
+    cores = core_numbers(edges, k)
+    ends = [cores.select(F.col("node").alias(end)) for end in edges.columns]
+    groups = connected_components(edges.join(ends[0], "tag_a", "left_semi").join(ends[1], "tag_b", "left_semi").select("tag_a", "tag_b"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    return cores.join(groups, "node").join(sizes, "component").select(
+        F.col("node").alias("hashtag"), "core", F.col("component").alias("dense_group"), "size"
+    )
+
+
 def _pagerank_round(moves: DataFrame, scores: DataFrame, damping: float, n: int) -> DataFrame:
     """One power-iteration round; reads the previous scores once, so lineage grows linearly."""
     joined = moves.join(scores, moves.src == scores.node)

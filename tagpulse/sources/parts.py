@@ -56,6 +56,20 @@ class Parts:
     def read(self, paths: list[str], schema: T.StructType) -> DataFrame:
         return read_or_empty(self.spark, sorted(paths), schema)
 
+    def added(self, parts: dict[str, str], kind: str, path: str, batch_id: int, schema: T.StructType, width: int = 20) -> dict[str, str]:
+        """``parts`` with one more folder of a kind that only grows.
+
+        ``width`` folders of one size are joined into one of the next, so their
+        number grows with the logarithm of the batches, and a row is seldom copied.
+        """
+        parts, level = parts | {f"{kind}-0-{batch_id}": path}, 0
+        while len(full := [name for name in parts if name.startswith(f"{kind}-{level}-")]) >= width:
+            joined = f"{self.new_folder()}/{kind}"
+            self.read([parts[name] for name in full], schema).write.parquet(joined)
+            level += 1
+            parts = {name: path for name, path in parts.items() if name not in full} | {f"{kind}-{level}-{batch_id}": joined}
+        return parts
+
     def _folder(self, path: str) -> str:
         return path[len(self.root) + 1 :].split("/")[0]
 

@@ -1,8 +1,9 @@
 """Licences of the files in a source tree.
 
 Notices in files, and whole licence files, become sparse TF-IDF vectors and are
-compared by cosine with licence templates.  A file without a licence of its own
-takes that of the nearest directory above it that has a licence file.
+compared by cosine with licence templates: notices with the usual short ones, licence
+files with the full texts in the folder ``licences``.  A file without a licence of its
+own takes that of the nearest directory above it that has a licence file.
 
 Everything runs on DataFrame functions inside the JVM.
 """
@@ -10,6 +11,7 @@ Everything runs on DataFrame functions inside the JVM.
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +44,26 @@ TEMPLATES = [
     ("LicenseRef-proprietary", "All rights reserved."),
 ]
 NOTICE = r"(?i)licen[cs]e|copyright|rights reserved|permission|redistribut|public domain|free software|spdx"
+AROUND = r"(?i)(?:\S+\s+){0,4}\S*(?:licen[cs]e|public domain|spdx)\S*(?:\s+\S+){0,7}"
+RESERVED = "LicenseRef-proprietary"
 LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|unlicense)(?:[.-][^/]*)?$"
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Whole licences by SPDX identifier.  The Affero licence has the text of the GPL under its own name."""
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in sorted((Path(__file__).parent / "licences").glob("*.txt"))}
+    affero = texts["GPL-3.0"].replace("General Public License", "Affero General Public License").replace("GENERAL PUBLIC", "AFFERO GENERAL PUBLIC")
+    return [*texts.items(), ("AGPL-3.0", affero)]
+
+
+def _notices(text: Column) -> Column:
+    """Lines with licence words, their sentences, and in long ones the words around those words."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE))
+    sentences = F.filter(F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.;!?])\s+"))), lambda s: s.rlike(NOTICE))
+    around = F.flatten(F.transform(sentences, lambda s: F.regexp_extract_all(s, F.lit(AROUND), F.lit(0))))
+    return F.array_distinct(F.concat(lines, sentences, around))
+
+
 def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?![0-9])"), lambda t: t != "")
 
@@ -86,23 +105,27 @@ def _directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.6) -> DataFrame:
+def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.6, least_whole: float = 0.9) -> DataFrame:
     """Licence of every file of a tree.
 
     ``files`` has ``path, text`` with ``/`` between directories.  Returns one
     row per different path: ``path, licence, similarity, origin``; origin is
     ``own`` (a notice in the file), ``inherited`` (from the nearest licence file
-    above, whose similarity is given) or ``none``.  Of several notices the most similar
-    counts.  Null texts have no notice; rows without a path are left out.
+    above, whose similarity is given) or ``none``.  A licence file that is ``least_whole``
+    similar to a full text has that licence, whatever its lines say.  Of several notices the most
+    similar counts, and a mere reservation of rights only if there is no other.  Null texts have no notice; rows without a path are left out.
     """
     rows = files.filter(F.col("path").isNotNull()).select("path", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    whole = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOTICE))
-    notices = materialize(
-        rows.filter(F.col("text").rlike(NOTICE)).select("path", F.explode(F.array_distinct(F.concat(whole, lines))).alias("text"))
-    )
-    matched = materialize(match_templates(notices, templates, least))
-    own = notices.join(matched, "text").groupBy("path").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "licence")).alias("b"))
+    candidates = rows.filter(F.col("text").rlike(NOTICE))
+    notices = materialize(candidates.select("path", F.explode(_notices(F.col("text"))).alias("text")))
+    files = materialize(candidates.filter(F.col("path").rlike(LICENCE_FILE)))
+    found = [
+        texts.join(materialize(match_templates(texts, known, limit)), "text").select("path", F.struct(
+            F.lit(rank).alias("rank"), (F.col("licence") == RESERVED).alias("reserved"), (-F.col("similarity")).alias("s"), "licence"
+        ).alias("b"))
+        for rank, (texts, known, limit) in enumerate([(files, full_texts(), least_whole), (notices, templates, least)])
+    ]
+    own = found[0].unionByName(found[1]).groupBy("path").agg(F.min("b").alias("b"))
     own = materialize(own.select("path", F.col("b.licence").alias("licence"), (-F.col("b.s")).alias("similarity")))
 
     granted = own.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(_directory(F.col("path")).alias("above")).agg(

@@ -73,30 +73,33 @@ def _ratios(measured: DataFrame) -> DataFrame:
     })
 
 
-def _fence(sketch: str, least: float, width: float) -> Column:
-    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+def _fence(measure: str, least: float, width: float, own: Column) -> Column:
+    """Accepted range from the quartiles of a group and of its language, the group's weighing ``own``."""
+    low, high = (
+        own * F.kll_sketch_get_quantile_double(measure, F.lit(q)) + (1 - own) * F.kll_sketch_get_quantile_double(f"all_{measure}", F.lit(q))
+        for q in (0.25, 0.75)
+    )
     spread = width * F.greatest(high - low, F.lit(least))
     return F.struct((low - spread).alias("low"), (high + spread).alias("high"))
 
 
-def adaptive_fences(measured: DataFrame, width: float = 4.0, min_group: int = 200) -> DataFrame:
+def adaptive_fences(measured: DataFrame, width: float = 4.0, language_docs: int = 200) -> DataFrame:
     """One row per ``lang, source`` with the accepted range of every measure.
 
-    A group of fewer than ``min_group`` documents takes the ranges of its whole
-    language.  Null languages and sources are groups like any other.
+    A group's own quartiles are blended with those of its whole language, which
+    weigh as much as ``language_docs`` documents; so ranges change smoothly as a
+    group grows.  Null languages and sources are groups like any other.
     """
     sketches = materialize(measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)
     ))
     merged = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES))
     both = sketches.join(merged.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")))
-    own = F.col("n") >= min_group
-    return both.select(
-        "lang", "source", *(F.when(own, _fence(m, s, width)).otherwise(_fence(f"all_{m}", s, width)).alias(m) for m, s in MEASURES.items())
-    )
+    own = F.col("n") / (F.col("n") + language_docs)
+    return both.select("lang", "source", *(_fence(m, s, width, own).alias(m) for m, s in MEASURES.items()))
 
 
-def apply_quality_rules(docs: DataFrame, keep: list[str], width: float = 4.0, min_group: int = 200) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, keep: list[str], width: float = 4.0, language_docs: int = 200) -> DataFrame:
     """Measures and verdict of every document (``text, lang, source``).
 
     Returns ``keep``, the counts of ``measure``, ``base_failed`` (fewer than 20
@@ -107,7 +110,7 @@ def apply_quality_rules(docs: DataFrame, keep: list[str], width: float = 4.0, mi
     names = [f"k{i}" for i in range(len(columns))]
     measured = measure_texts(source, names).withColumnsRenamed({names[-2]: "lang", names[-1]: "source"})
     measured = materialize(_ratios(measured))
-    fences = adaptive_fences(measured, width, min_group).select(
+    fences = adaptive_fences(measured, width, language_docs).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *(F.col(m).alias(f"fence_{m}") for m in MEASURES)
     )
     judged = measured.join(

@@ -205,7 +205,7 @@ def test_open_candidates_are_judged_by_what_settled_ones_teach(spark):
 
 def test_quality_measures_and_fences(spark):
     texts = [_prose(i, 40) for i in range(60)] + [None, "a b", " ".join(["same words again"] * 30), " ".join(w + "###" for w in _prose(99, 40).split())]
-    rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(_docs(spark, texts), ["doc_id"], min_group=10).collect()}
+    rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(_docs(spark, texts), ["doc_id"], language_docs=10).collect()}
     assert sum(rows[i].kept for i in range(60)) == 60 and not any(rows[i].kept for i in range(60, 64))
     assert rows[62].n_repeat_words == 90 and rows[62].base_failed and not rows[63].base_failed and rows[63].n_symbols == 120
 

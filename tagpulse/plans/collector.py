@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagpulse.config import LANGUAGE
 from tagpulse.functions.phrases import load_phrases, matched_phrase_ids, text_words
 from tagpulse.functions.posts import joined_entity_tags
+from tagpulse.functions.tags import tag_set
 from tagpulse.functions.timecols import utc_hour
 from tagpulse.operators.counting import count_tags, top_k_per_group
 from tagpulse.sources.tables import read_phrases, read_statuses
@@ -62,3 +63,12 @@ def top_tags_per_phrase(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     tagged = s.select(F.explode("phrase_ids").alias("phrase_id"), joined_entity_tags(F.col("hashtag_entities")).alias("hashtag"))
     top = top_k_per_group(count_tags(tagged, by=("phrase_id",)), ["phrase_id"], k)
     return top.select("phrase_id", F.col("rank").cast("int"), "hashtag", "count")
+
+
+def tracking_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag: the English statuses that the tracked phrases collect and those they miss, for tags with any missed."""
+    own = statuses_with_matches(spark, folder).filter(F.col("lang") == F.lit(LANGUAGE))
+    each = own.select("id", (F.size("phrase_ids") > 0).alias("kept"), joined_entity_tags(F.col("hashtag_entities")).alias("hashtag")).dropDuplicates(["id"])
+    tags = each.select("kept", F.explode(tag_set(F.col("hashtag"))).alias("hashtag"))
+    counts = tags.groupBy("hashtag").agg(F.count_if("kept").alias("collected"), F.count_if(~F.col("kept")).alias("missed"))
+    return counts.filter("missed > 0").withColumn("on_topic", F.col("collected") / (F.col("collected") + F.col("missed")))

@@ -7,6 +7,9 @@ over one horizon read only that horizon's rows whole (see
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tagpulse.functions.timecols import utc_day, utc_hour_of_millis
 from tagpulse.operators.compaction import latest_fields, latest_tags, latest_writes_between
 from tagpulse.operators.counting import count_tags, top_k_per_group, top_k_tags
 from tagpulse.sources.tables import read_master
+from tagpulse.sources.workspace import materialize
 from tagpulse.streaming.windows import slot_end, spread_slots
 
 
@@ -228,3 +232,19 @@ def forecast_tag_counts(
         slope.alias("trend_per_slot"),
         forecast.alias("forecast"),
     )
+
+
+def horizon_backtest(
+    spark: SparkSession, folder: str, horizons=tuple(timedelta(hours=h) for h in (1, 3, 6, 12, 24)), interval=DEFAULT_INTERVAL, k: int = 10
+) -> DataFrame:
+    """How many of the top ``k`` tags used until the next tick each horizon's batch view shows, over all ticks."""
+    step = to_millis(interval)
+    slots = materialize(slot_counts(latest_posts(spark, folder), step))
+    used = materialize(top_k_per_group(slots, ["slot_end"], k).select((F.col("slot_end") - F.lit(step)).alias("window_end_ms"), "hashtag"))
+    totals = used.agg(F.count_distinct("window_end_ms").alias("ticks"), F.count("*").alias("used_tags"))
+    results = []
+    for horizon in map(to_millis, horizons):
+        shown = top_k_per_group(spread_slots(slots, horizon, step), ["window_end_ms"], k)
+        hits = used.join(shown, ["window_end_ms", "hashtag"], "left_semi").agg(F.count("*").alias("hits"))
+        results.append(totals.crossJoin(hits).select(F.lit(horizon).cast("long").alias("horizon_ms"), "ticks", "used_tags", "hits"))
+    return reduce(DataFrame.unionByName, results).withColumn("hit_rate", F.try_divide("hits", "used_tags"))

@@ -22,7 +22,7 @@ def write_marker(spark: SparkSession, path: str, row: tuple, schema: T.StructTyp
 
 def read_markers(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).json(path)
+        return spark.read.schema(schema).option("ignoreMissingFiles", "true").json(path)  # old markers may expire meanwhile
     except AnalysisException as error:
         if is_missing_path(error):
             return None

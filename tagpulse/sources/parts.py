@@ -7,9 +7,9 @@ a complete state and unchanged parts are never rewritten::
     <id>/...        folders written by one change
     _versions/<n>   one marker per change: its number and where every part is
 
-After each change, folders that neither the newest state nor the one before it
-needs are removed, as long as this object wrote them; a process that was stopped
-leaves behind at most what its last two states named.
+After each change, folders that none of the newest few states needs are removed, as
+long as this object wrote them, so readers have the time of some changes to finish; a
+process that was stopped leaves behind at most what its newest states named.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ _VERSION = T.StructType([T.StructField("version", T.LongType()), T.StructField("
 
 
 class Parts:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        self.spark, self.keep = spark, keep
         self.root = root.rstrip("/")
         self._own: set[str] = set()
         self._recent: list[tuple[str, dict[str, str]]] = []
@@ -50,7 +50,7 @@ class Parts:
         marker = f"{self.root}/_versions/{version:020d}"
         write_marker(self.spark, marker, (version, parts), _VERSION)
         self._recent.append((marker, parts))
-        if len(self._recent) > 2:
+        if len(self._recent) > self.keep:
             self._expire(*self._recent.pop(0))
 
     def read(self, paths: list[str], schema: T.StructType) -> DataFrame:
@@ -91,7 +91,7 @@ class ChangeLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: tuple[str, ...], fold_every: int = 20):
-        self.parts = Parts(spark, path)
+        self.parts = Parts(spark, path, keep=10)  # micro-batches may follow each other quickly
         self.path = self.parts.root
         self.columns, self.keys, self.fold_every = schema.names, keys, fold_every
         self.stored = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])

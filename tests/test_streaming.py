@@ -120,4 +120,4 @@ def test_change_logs_keep_the_newest_rows_in_few_files(spark, tmp_path):
             expected |= rows
             files.append(len(list(root.rglob("*.parquet"))))
         assert _as_dict(log.read()) == expected
-    assert max(files[15:30]) <= max(files[:15]) and len(list((root / "_versions").iterdir())) <= 4
+    assert max(files[20:30]) <= max(files[:20]) and len(list((root / "_versions").iterdir())) <= 2 * 10

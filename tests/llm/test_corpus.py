@@ -114,7 +114,7 @@ def test_language_is_learned_and_texts_without_letters_are_undetermined(spark):
 
 def test_long_runs_of_unknown_letters_neither_spoil_the_model_nor_the_score():
     pieces = ["▁the", "▁der", "t", "h", "e"]
-    strange = language.split_words("ሀ" * 200)
+    strange = language.stretches(language.split_words("ሀ" * 200))
     words = ["the", "der", *dict.fromkeys(strange)]
     counts = np.array([[9.0, 0.0], [0.0, 9.0], *([1.0, 1.0] for _ in words[2:])])
     model = language.LanguageModel(["en", "de"], pieces, language.fit_pieces(pieces, words, counts))

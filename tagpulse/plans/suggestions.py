@@ -1,12 +1,17 @@
 """Tags suggested for posts sent without any, learned from the texts of tagged posts.
 
 A word speaks for a tag when the two share clearly more posts than chance would
-give.  Each such word adds the logarithm of how much likelier it makes the tag.
-Common words speak for no tag, so they drop out before texts are compared.
+give.  A tag starts from the logarithm of its share of the tagged posts, and each such
+word adds that of how much likelier it makes the tag.  Common words speak for no tag,
+so they drop out before texts are compared.  As no word counts against a tag, only
+the most used tags can be best without any such word.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +23,18 @@ from tagpulse.sources.tables import read_master
 from tagpulse.sources.workspace import materialize
 
 
-def word_evidence(posts: DataFrame, min_posts: int = 5, deviations: float = 3.0) -> DataFrame:
-    """``word, hashtag, weight`` for words that speak for a tag, from tagged posts (``content, hashtag``).
+@dataclass
+class TagModel:
+    """Words that speak for tags (``word, hashtag, prior, weight``), and the most used tags with their priors."""
+
+    evidence: DataFrame
+    popular: list[dict]
+
+
+def learn_tags(posts: DataFrame, k: int = 3, min_posts: int = 5, deviations: float = 3.0) -> TagModel:
+    """Learn from tagged posts (``content, hashtag``) to suggest up to ``k`` tags.
 
-    The two must share at least ``min_posts`` posts, and exceed the number expected
+    A word and a tag must share at least ``min_posts`` posts, and exceed the number expected
     by chance by ``deviations`` standard deviations.
     """
     tagged = posts.select(text_words(F.col("content")).alias("words"), tag_set(F.col("hashtag")).alias("tags")).filter(F.size("tags") > 0)
@@ -33,16 +46,22 @@ def word_evidence(posts: DataFrame, min_posts: int = 5, deviations: float = 3.0)
     both = pairs.groupBy("word", "hashtag").agg(F.count("*").alias("both")).filter(F.col("both") >= min_posts)
     expected = F.col("with_word") * F.col("with_tag") / F.lit(max(total, 1))
     clear = both.join(words, "word").join(tags, "hashtag").filter(F.col("both") - expected >= deviations * F.sqrt(expected))
-    return clear.select("word", "hashtag", F.log(F.col("both") / expected).alias("weight"))
+    prior = F.log(F.col("with_tag") / F.lit(max(total, 1))).alias("score")
+    popular = tags.orderBy(F.desc("with_tag"), "hashtag").limit(k).select("hashtag", prior).collect()
+    evidence = clear.select("word", "hashtag", prior.alias("prior"), F.log(F.col("both") / expected).alias("weight"))
+    return TagModel(evidence, [r.asDict() for r in popular])
 
 
-def suggest(posts: DataFrame, evidence: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` tags with the most evidence for each of ``posts`` (``tweet_id, content``): tweet_id, rank, hashtag, score.
+def suggest(posts: DataFrame, model: TagModel, k: int = 3) -> DataFrame:
+    """The ``k`` likeliest tags for each of ``posts`` (``tweet_id, content``): tweet_id, rank, hashtag, score.
 
-    Posts without a word that speaks for any tag get none.
+    ``k`` is at most that of ``learn_tags``.  Without tagged posts to learn from, there are no suggestions.
     """
     words = posts.select("tweet_id", F.explode(text_words(F.col("content"))).alias("word"))
-    scores = words.join(evidence, "word").groupBy("tweet_id", "hashtag").agg(F.round(F.sum("weight"), 9).alias("count"))
+    spoken_for = words.join(model.evidence, "word").groupBy("tweet_id", "hashtag").agg((F.max("prior") + F.sum("weight")).alias("score"))
+    popular = F.from_json(F.lit(json.dumps(model.popular)), "array<struct<hashtag string, score double>>")
+    anyway = posts.select("tweet_id", F.explode(popular).alias("tag")).select("tweet_id", "tag.*")
+    scores = spoken_for.unionByName(anyway).groupBy("tweet_id", "hashtag").agg(F.round(F.max("score"), 9).alias("count"))
     top = top_k_per_group(scores, ["tweet_id"], k)
     return top.select("tweet_id", F.col("rank").cast("int").alias("rank"), "hashtag", F.col("count").alias("score"))
 
@@ -50,4 +69,4 @@ def suggest(posts: DataFrame, evidence: DataFrame, k: int = 3) -> DataFrame:
 def suggest_tags(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Suggest up to ``k`` tags for every post of the master that has none."""
     posts = latest_fields(read_master(spark, folder), "content")
-    return suggest(posts.filter(F.size(tag_set(F.col("hashtag"))) == 0), word_evidence(posts), k)
+    return suggest(posts.filter(F.size(tag_set(F.col("hashtag"))) == 0), learn_tags(posts, k), k)

@@ -1,6 +1,6 @@
-"""Suggested tags: found again on posts whose tags were hidden, and none without evidence."""
+"""Suggested tags: found again on posts whose tags were hidden."""
 
-from tagpulse.plans.suggestions import suggest, suggest_tags, word_evidence
+from tagpulse.plans.suggestions import suggest, suggest_tags, learn_tags
 
 
 def test_hidden_tags_are_found_again(spark):
@@ -12,14 +12,20 @@ def test_hidden_tags_are_found_again(spark):
         text = f"The {words[i % 7 % 3]} and a {words[i % 5 % 3]} of today number {i % 50}"
         rows.append((i, text, f"{tag.title()}, news" if i % 2 else tag))
     posts = spark.createDataFrame(rows, "tweet_id long, content string, hashtag string")
-    found = suggest(posts.filter("tweet_id >= 500"), word_evidence(posts.filter("tweet_id < 500")), k=1).collect()
+    found = suggest(posts.filter("tweet_id >= 500"), learn_tags(posts.filter("tweet_id < 500")), k=1).collect()
     right = sum(r.hashtag == list(subjects)[r.tweet_id % 3] for r in found)
     assert len(found) == 100 and right >= 95
 
 
+def test_a_post_without_telling_words_gets_the_most_used_tags(spark):
+    posts = spark.createDataFrame([(i, "plain words", "a" if i % 3 else "b, c" if i % 2 else "b") for i in range(60)], "tweet_id long, content string, hashtag string")
+    found = suggest(spark.createDataFrame([(1, None)], "tweet_id long, content string"), learn_tags(posts, k=2), k=2)
+    assert [(r["rank"], r.hashtag) for r in found.orderBy("rank").collect()] == [(1, "a"), (2, "b")]
+
+
 def test_nothing_to_learn_from(spark):
     posts = spark.createDataFrame([(1, "some words", None), (2, None, "null"), (3, "", "")], "tweet_id long, content string, hashtag string")
-    assert suggest(posts, word_evidence(posts)).collect() == []
+    assert suggest(posts, learn_tags(posts)).collect() == []
 
 
 def test_only_untagged_posts_get_suggestions(spark, data_dir):

@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 FITTED_LETTERS = 32  # longer runs are counted in stretches when fitting; scores sum over the whole run
 CACHED_LETTERS = 4_000_000
 LETTERS_AT_ONCE = 32_000  # in one lattice
-RESCALE_EVERY = 8  # letters, so that long runs stay above the smallest double
+RESCALE_FROM, RESCALE_EVERY = 24, 8  # letters, so that long runs stay above the smallest double
 LETTERS = regex.compile(r"\p{L}+")
 START = "▁"
 STRANGE = 1e-7  # probability of a letter on its own, whatever the language
@@ -97,7 +97,7 @@ class Lattice:
             end = self.end[a:b]
             heads = np.flatnonzero(np.r_[True, end[1:] != end[:-1]])
             alpha[end[heads]] = np.add.reduceat(alpha[self.start[a:b]] * p[self.piece[a:b]], heads, axis=0)
-            if scale is not None and done % RESCALE_EVERY == 0:
+            if scale is not None and done >= RESCALE_FROM and done % RESCALE_EVERY == 0:
                 longer = np.flatnonzero(self.last - self.first > done)
                 recent = self.first[longer, None] + np.arange(max(0, done + 1 - self.reach), done + 1)
                 most = alpha[recent].max(1)

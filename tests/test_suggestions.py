@@ -1,5 +1,8 @@
 """Suggested tags: found again on posts whose tags were hidden."""
 
+import random
+
+from tagpulse.plans import suggestions
 from tagpulse.plans.suggestions import suggest, suggest_tags, learn_tags
 
 
@@ -34,3 +37,29 @@ def test_only_untagged_posts_get_suggestions(spark, data_dir):
     for r in rows:
         per_post.setdefault(r.tweet_id, []).append(r["rank"])
     assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 3 for ranks in per_post.values())
+
+
+def test_scores_are_those_of_a_plain_sum_in_any_slices(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices("abcdefghij", k=4)), ", ".join(rng.sample(["x", "y", "z", "w", "v"], 2))) for i in range(900)]
+    rows = [(i, text + (" telling" if "x" in tags else " other" if "v" in tags else ""), tags) for i, text, tags in rows]
+    posts = spark.createDataFrame(rows, "tweet_id long, content string, hashtag string")
+    model = learn_tags(posts, deviations=0.5)
+    weights, scores = {}, {}
+    for r in model.evidence.collect():
+        weights.setdefault(r.word, []).append(r)
+    for i, text, _ in rows:
+        tags = {p["hashtag"]: p["score"] for p in model.popular}
+        own = {}
+        for word in set(text.split()):
+            for r in weights.get(word, []):
+                own[r.hashtag] = own.get(r.hashtag, r.prior) + r.weight
+        scores[i] = sorted((-round(s, 6), t) for t, s in (tags | own).items())[:3]
+    for name, size in (("SLICE_POSTS", 200), ("BLOCK_PAIRS", 7), ("STEP_PAIRS", 50)):
+        monkeypatch.setattr(suggestions, name, size)
+    found = {}
+    plan = suggest(posts, model)
+    for r in plan.orderBy("tweet_id", "rank").collect():
+        found.setdefault(r.tweet_id, []).append((-round(r.score, 6), r.hashtag))
+    assert found == scores
+    assert "FlatMapCoGroupsInArrow" in plan._jdf.queryExecution().toString()  # no row per post, word and tag is shuffled

@@ -14,9 +14,11 @@ Everything runs on DataFrame functions inside the JVM.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,20 +156,23 @@ def _label(known: Column, certain: Column, kind: Column, value: Column) -> Colum
     return F.when(known | certain, 1.0).when((kind == "account") | ((kind == "number") & value.rlike(PLAIN_NUMBER)), 0.0)
 
 
-def _train(candidates: DataFrame, sample_rows: int, precision: float, trees: int, depth: int):
-    """Trees and their cut-off from about ``sample_rows`` settled candidates, or None if these are all of one sort."""
-    candidates = candidates.filter("label IS NOT NULL")
-    total = candidates.count()
-    chosen = candidates.filter(F.pmod(F.xxhash64("number", "start", "type"), F.lit(1_000_000)) < 1_000_000 * sample_rows / max(total, 1))
-    rows = materialize(chosen.withColumn("fold", F.pmod(F.xxhash64("value"), F.lit(4))).select("label", "fold", "features"))
-    fit, aside = rows.filter("fold > 0"), rows.filter("fold = 0")
+def _train(candidates: DataFrame, precision: float, trees: int, depth: int):
+    """Trees and their cut-off from all settled candidates, or None if these are all of one sort.
+
+    Candidates that look alike to the trees are one row, weighted by their number.
+    """
+    settled = candidates.filter("label IS NOT NULL").withColumn("aside", F.pmod(F.xxhash64("value"), F.lit(4)) == 0)
+    alike = settled.groupBy("aside", "label", vector_to_array("features").alias("values")).agg(F.count("*").cast("double").alias("n"))
+    rows = materialize(alike.select("aside", "label", array_to_vector("values").alias("features"), "n"))
+    fit, aside = rows.filter("NOT aside"), rows.filter("aside")
     if fit.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(fit)
-    scored = model.transform(aside).select("label", F.round(vector_to_array("probability")[1], 3).alias("p"))
+    bins = max(32, math.isqrt(fit.count()) + 1)  # with fewer, Spark would look for split points in a sample
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, weightCol="n", maxBins=bins).fit(fit)
+    scored = model.transform(aside).select("label", "n", F.round(vector_to_array("probability")[1], 3).alias("p"))
     seen = right = 0
     cut = None
-    for row in scored.groupBy("p").agg(F.count("*").alias("n"), F.sum("label").alias("r")).orderBy(F.desc("p")).collect():
+    for row in scored.groupBy("p").agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("r")).orderBy(F.desc("p")).collect():
         seen, right = seen + row.n, right + row.r
         if right >= precision * seen:
             cut = row.p
@@ -175,12 +180,12 @@ def _train(candidates: DataFrame, sample_rows: int, precision: float, trees: int
 
 
 def find_personal_data(
-    docs: DataFrame, keep: list[str], sample_rows: int = 20_000, precision: float = 0.98, trees: int = 8, depth: int = 3
+    docs: DataFrame, keep: list[str], precision: float = 0.98, trees: int = 8, depth: int = 3
 ) -> DataFrame:
     """Personal data of every text: one array of ``start, end, value`` per base kind, and ``added`` spans.
 
     ``added`` has the accepted candidates (also with ``type``) that touch no
-    base span.  Trees are fitted on about ``sample_rows`` settled candidates; where
+    base span.  Trees are fitted on all settled candidates; where
     these are too few or too alike to learn from, the checks decide alone.  A null text
     has no spans.
     """
@@ -204,7 +209,7 @@ def find_personal_data(
     candidates = _with_features(candidates).withColumn("label", label)
     candidates = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates).drop(*FEATURES))
 
-    trained = _train(candidates, sample_rows, precision, trees, depth)
+    trained = _train(candidates, precision, trees, depth)
     empty = F.array().cast("array<struct<start:int,end:int,type:string,value:string>>")
     accepted = candidates.filter(~F.col("known"))
     columns = ["number", "start", "end", "type", "value"]

@@ -6,6 +6,9 @@ All keys, tokens, numbers and addresses here are made up for the test.
 import random
 import string
 
+from pyspark.sql import functions as F
+
+from tagpulse.llm import personal_data
 from tagpulse.llm.personal_data import find_personal_data
 
 
@@ -54,3 +57,18 @@ def test_clean_texts_stay_clean(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = find_personal_data(docs, ["doc_id"]).filter("size(added) + size(email) + size(ip) + size(card) + size(phone) > 0")
     assert [r.doc_id for r in found.collect()] == []
+
+
+def test_trees_learn_from_every_settled_candidate(spark, monkeypatch):
+    weights = []
+
+    class Trees(personal_data.GBTClassifier):
+        def fit(self, rows):
+            weights.append(rows.agg({"n": "sum"}).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    text = F.concat(F.lit("call +44 20 "), F.col("id") + 10_000_000, F.lit(" on 2024-05-06 or write"))
+    docs = spark.range(30_000).select("id", text.alias("text"))
+    assert find_personal_data(docs, ["id"]).filter("size(phone) = 1").count() == 30_000
+    assert weights[0] > 40_000  # three quarters of the numbers, and all or none of the dates

@@ -1,59 +1,48 @@
-"""Learned views of the posts with Spark ML: tag topics and missing languages.
-
-Both fit distributed Spark ML pipelines; Python only assembles the stages.
-"""
+"""Learned views of the posts: tag topics and missing languages."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.phrases import WORD_SEPARATOR
 from tagpulse.functions.tags import explode_tags
-from tagpulse.operators.compaction import latest_writes
+from tagpulse.operators import topics
+from tagpulse.operators.compaction import latest_fields
 from tagpulse.sources.tables import read_master, read_statuses
 
 WORD_BUCKETS = 1 << 16
 
 
-def fit_topics(posts: DataFrame, k: int = 8, max_iter: int = 30, seed: int = 11):
-    """Fit LDA topics on post words (content plus tags); returns the fitted pipeline model.
+def numbered_words(posts: DataFrame) -> DataFrame:
+    """``hashtag``, the ``words`` of each post (content plus tags) and the ``buckets`` they are hashed into.
 
-    Words are hashed into ``WORD_BUCKETS`` buckets, so every word counts and
-    the model's size doesn't grow with the vocabulary.
+    Every word counts, and the model's size doesn't grow with the vocabulary.
     """
-    text = posts.select(
-        "tweet_id", "hashtag", F.concat_ws(" ", F.coalesce("content", F.lit("")), F.coalesce("hashtag", F.lit(""))).alias("text")
-    )
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_SEPARATOR, minTokenLength=2),
-        StopWordsRemover(inputCol="tokens", outputCol="words"),
-        SQLTransformer(statement=f"SELECT *, transform(words, w -> string(pmod(hash(w), {WORD_BUCKETS}))) AS buckets FROM __THIS__"),
-        CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=WORD_BUCKETS, minDF=1.0),
-        LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, topicDistributionCol="topics"),
-    ]
-    return Pipeline(stages=stages).fit(text), text
+    text = posts.select("hashtag", F.concat_ws(" ", F.coalesce("content", F.lit("")), F.coalesce("hashtag", F.lit(""))).alias("text"))
+    tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=WORD_SEPARATOR, minTokenLength=2).transform(text)
+    words = StopWordsRemover(inputCol="tokens", outputCol="words").transform(tokens)
+    return words.select("hashtag", "words", F.transform("words", lambda w: F.pmod(F.hash(w), F.lit(WORD_BUCKETS))).alias("buckets"))
 
 
 def tag_topics(posts: DataFrame, k: int = 8, max_iter: int = 30, seed: int = 11, top_terms: int = 8) -> DataFrame:
     """Each tag's most likely topic: the topic with the highest mean weight over its posts."""
-    model, text = fit_topics(posts, k=k, max_iter=max_iter, seed=seed)
-    vocab, lda = model.stages[3].vocabulary, model.stages[4]
-    topics = [(r.topic, place, vocab[i]) for r in lda.describeTopics(top_terms).collect() for place, i in enumerate(r.termIndices)]
-    buckets = posts.sparkSession.createDataFrame(topics, "topic int, place int, bucket string")
-    scored = model.transform(text)
+    texts = numbered_words(posts)
+    counts, prior = topics.fit(texts.filter(F.size("buckets") > 0).select("buckets"), WORD_BUCKETS, k, max_iter, seed)
     # A bucket is shown by its most frequent word.
-    words = scored.select(F.explode(F.arrays_zip("words", "buckets")).alias("w")).select("w.words", "w.buckets").groupBy("buckets", "words").count()
+    words = texts.select(F.explode(F.arrays_zip("words", "buckets")).alias("w")).select("w.words", "w.buckets").groupBy("buckets", "words").count()
+    top = [(topic, place, int(i)) for topic in range(k) for place, i in enumerate(np.argsort(-counts[:, topic], kind="stable")[:top_terms])]
+    buckets = posts.sparkSession.createDataFrame(top, "topic int, place int, bucket int")
     shown = words.groupBy("buckets").agg(F.max_by("words", F.struct("count", "words")).alias("term"))
     terms = buckets.join(shown, buckets.bucket == shown.buckets).groupBy("topic").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("place", "term"))), lambda t: t["term"]).alias("top_terms")
     )
-    weights = scored.select("hashtag", vector_to_array("topics").alias("w"))
+    weights = topics.topic_shares(texts.select("hashtag", "buckets"), "buckets", counts, prior, out="w")
     tags = explode_tags(weights, keep=("w",), out="tag")
     per_topic = tags.select("tag", F.posexplode("w").alias("topic", "weight")).groupBy("tag", "topic").agg(
         F.avg("weight").alias("weight"), F.count(F.lit(1)).alias("occurrences")
@@ -68,7 +57,7 @@ def tag_topics(posts: DataFrame, k: int = 8, max_iter: int = 30, seed: int = 11,
 
 def tag_topic_model(spark: SparkSession, folder: str, k: int = 8, max_iter: int = 30, seed: int = 11) -> DataFrame:
     """Learn topics from post content and tags; assign every tag its most likely topic."""
-    return tag_topics(latest_writes(read_master(spark, folder)), k=k, max_iter=max_iter, seed=seed)
+    return tag_topics(latest_fields(read_master(spark, folder), "content"), k=k, max_iter=max_iter, seed=seed)
 
 
 def _language_known(lang):

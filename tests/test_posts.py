@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.functions.phrases import load_phrases, matched_phrase_ids, text_words
-from tagpulse.functions.posts import decode_payload
-from tagpulse.schemas import PHRASES, POST_FIELDS, STATUS
+from tagpulse.functions.posts import decode_payload, decode_topic
+from tagpulse.schemas import PHRASES, POST_FIELDS, STATUS, TOPIC
 from tagpulse.streaming.topic import collected_posts, quarantine_rows
 
 
@@ -100,3 +100,11 @@ def test_a_thousand_phrases_match_like_a_plain_search(spark):
     )
     for text, ids in rows.collect():
         assert ids == [i for i, words in phrases if words and set(words) <= set(text.split())]
+
+
+def test_a_filter_on_decoded_posts_does_not_parse_again(spark):
+    topic = spark.createDataFrame([(None, b'{"tweet_id": 1}', "t", 0, 0, None, 0), (None, b"", "t", 0, 1, None, 0)], TOPIC)
+    found = decode_topic(topic).filter("tweet_id IS NOT NULL")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan and not any("from_json" in line for line in plan.splitlines() if "Filter" in line)
+    assert [r.tweet_id for r in found.collect()] == [1] and decode_topic(topic).count() == 2
